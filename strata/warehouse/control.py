@@ -28,12 +28,17 @@ class FixedClock(Clock):
         return self.at
 
 
-def watermark_read(wh: Warehouse, name: str | None = None) -> DataFrame:
-    """The watermark row of one layer (exact name match), or the whole table."""
-    table = wh.table(WATERMARK)
+def select_watermark(table: DataFrame, name: str | None = None) -> DataFrame:
+    """The watermark rows named exactly ``name`` (case and spaces matter), or all rows."""
+    table = table.select(*WATERMARK.columns)
     return table if name is None else table.filter(F.col("table_name") == F.lit(name))
 
 
+def watermark_read(wh: Warehouse, name: str | None = None) -> DataFrame:
+    """The watermark row of one layer in a warehouse, or the whole table."""
+    return select_watermark(wh.table(WATERMARK), name)
+
+
 def watermark_update(wh: Warehouse, name: str, loaded_at: dt.datetime, load_type: str) -> int:
     """Upsert the layer's row: replace any row named ``name`` and keep the others.
 

@@ -40,10 +40,17 @@ def spark_rows(df):
 
 
 def assert_same_bag(spark_df, duck, ordered=False):
+    """Same rows as a bag; with ``ordered``, also the same sequence of sort keys.
+
+    The sort keys are the columns the order is defined on: rows that tie on
+    all of them may come in either order.
+    """
     got = spark_rows(spark_df)
     if ordered:
-        assert [tuple(_norm(v) for v in r) for r in got] == [tuple(_norm(v) for v in r) for r in duck]
-        return
+        keys = ordered if isinstance(ordered, (list, tuple)) else range(len(got[0]) if got else 0)
+        assert [tuple(_norm(r[k]) for k in keys) for r in got] == [
+            tuple(_norm(r[k]) for k in keys) for r in duck
+        ]
     a, b = normalise(got), normalise(duck)
     if a != b:
         extra = [r for r in a if r not in b][:5]
