@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql.types import (
     DataType,
+    DateType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -30,6 +31,7 @@ INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()
 TS = TimestampNTZType()
+DATE_TYPE = DateType()
 
 LAYERS = ("source", "bronze", "silver", "gold", "control")
 
