@@ -14,6 +14,23 @@ def _any_null(keys: list[str] | tuple[str, ...]):
     return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
 
 
+def drop_null_keys(df: DataFrame, key: str) -> DataFrame:
+    """Drop rows whose leading key is NULL (later key columns are not tested)."""
+    return df.filter(F.col(key).isNotNull())
+
+
+def upsert_rows(target: DataFrame, updates: DataFrame, keys: list[str] | tuple[str, ...]) -> DataFrame:
+    """The target with every row whose key appears in ``updates`` replaced by the update rows.
+
+    Target rows with a NULL key part are kept as they are; the update rows are
+    all added.  The result still reads ``target``, so a caller that writes it
+    back to the same table must materialize it first.
+    """
+    keys = list(keys)
+    kept = rows_with_unseen_keys(target, updates, keys)
+    return kept.unionByName(updates.select(*target.columns))
+
+
 def rows_with_unseen_keys(
     batch: DataFrame, target: DataFrame, keys: list[str] | tuple[str, ...]
 ) -> DataFrame:

@@ -24,3 +24,9 @@ def stamp_cleaned_at(df: DataFrame, cleaned_at: dt.datetime | None) -> DataFrame
         F.lit(cleaned_at).cast("timestamp_ntz") if cleaned_at is not None else F.localtimestamp()
     )
     return df.withColumn("cleaned_at", value)
+
+
+def apply_column_defaults(df: DataFrame, defaults: dict) -> DataFrame:
+    """Add each defaulted column the frame lacks (columns it has are left alone)."""
+    missing = {name: value for name, value in defaults.items() if name not in df.columns}
+    return df.withColumns(missing) if missing else df

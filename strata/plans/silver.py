@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.parsing import parse_money, parse_time
 from strata.functions.text import clean_city
+from strata.operators.keys import drop_null_keys
 from strata.operators.lineage import stamp_cleaned_at
 from strata.schemas import SILVER_TABLES
 
@@ -34,7 +35,7 @@ def _finish(df: DataFrame, table: str, cleaned_at: dt.datetime | None) -> DataFr
 
 def clean_customers(bronze: DataFrame, cleaned_at: dt.datetime | None = None) -> DataFrame:
     """Trim and upper-case the city, upper-case the state, collapse equal rows."""
-    df = bronze.filter(F.col("customer_id").isNotNull()).select(
+    df = drop_null_keys(bronze, "customer_id").select(
         "customer_id",
         "customer_unique_id",
         "customer_zip_code_prefix",
@@ -46,7 +47,7 @@ def clean_customers(bronze: DataFrame, cleaned_at: dt.datetime | None = None) ->
 
 def clean_orders(bronze: DataFrame, cleaned_at: dt.datetime | None = None) -> DataFrame:
     """Parse the five order times; a bad time becomes NULL and the row stays."""
-    df = bronze.filter(F.col("order_id").isNotNull()).select(
+    df = drop_null_keys(bronze, "order_id").select(
         "order_id",
         "customer_id",
         "order_status",
@@ -57,7 +58,7 @@ def clean_orders(bronze: DataFrame, cleaned_at: dt.datetime | None = None) -> Da
 
 def clean_order_items(bronze: DataFrame, cleaned_at: dt.datetime | None = None) -> DataFrame:
     """Parse the shipping deadline, price and freight; repeated lines stay."""
-    df = bronze.filter(F.col("order_id").isNotNull()).select(
+    df = drop_null_keys(bronze, "order_id").select(
         "order_id",
         "order_item_id",
         "product_id",
@@ -71,7 +72,7 @@ def clean_order_items(bronze: DataFrame, cleaned_at: dt.datetime | None = None)
 
 def clean_products(bronze: DataFrame, cleaned_at: dt.datetime | None = None) -> DataFrame:
     """Default a missing category, drop two columns, collapse equal rows."""
-    df = bronze.filter(F.col("product_id").isNotNull()).select(
+    df = drop_null_keys(bronze, "product_id").select(
         "product_id",
         F.coalesce(F.col("product_category_name"), F.lit(UNKNOWN_CATEGORY)).alias(
             "product_category_name"
@@ -87,7 +88,7 @@ def clean_products(bronze: DataFrame, cleaned_at: dt.datetime | None = None) ->
 
 def clean_payments(bronze: DataFrame, cleaned_at: dt.datetime | None = None) -> DataFrame:
     """Parse the payment amount; repeated payments stay."""
-    df = bronze.filter(F.col("order_id").isNotNull()).select(
+    df = drop_null_keys(bronze, "order_id").select(
         "order_id",
         "payment_sequential",
         "payment_type",

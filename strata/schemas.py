@@ -193,6 +193,14 @@ FEED_ORDER = ("customers", "orders", "order_items", "products", "payments")
 
 LINEAGE = (("ingestion_timestamp", TS), ("source_system", STR))
 SOURCE_SYSTEM_WIDTH = 50
+DEFAULT_SOURCE_SYSTEM = "csv_feed"
+
+# Column defaults (SQL expressions) used when an insert omits an audit column.
+AUDIT_DEFAULTS = {
+    "ingestion_timestamp": "localtimestamp()",
+    "source_system": f"'{DEFAULT_SOURCE_SYSTEM}'",
+    "cleaned_at": "localtimestamp()",
+}
 
 
 def _source(feed: FeedSpec) -> TableSpec:

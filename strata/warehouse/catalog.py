@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.views import create_catalog_views
-from strata.schemas import LAYERS, SILVER_TABLES, TableSpec, all_tables
+from strata.operators.lineage import apply_column_defaults
+from strata.schemas import AUDIT_DEFAULTS, LAYERS, SILVER_TABLES, TableSpec, all_tables
 from strata.session import ensure_checkpoint_dir, scratch_location
 
 
@@ -79,7 +80,12 @@ class Warehouse:
         return self.spark.table(f"{self.database('gold')}.{name}")
 
     def conform(self, spec: TableSpec, df: DataFrame) -> DataFrame:
-        """Columns in the table's order and types (inserts bind by position)."""
+        """Columns in the table's order and types (inserts bind by position).
+
+        An omitted audit column takes its declared default.
+        """
+        defaults = {c: F.expr(e) for c, e in AUDIT_DEFAULTS.items() if c in spec.columns}
+        df = apply_column_defaults(df, defaults)
         return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
     def write(self, spec: TableSpec, df: DataFrame, overwrite: bool) -> int:

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.keys import upsert_rows
 from strata.schemas import RUN_LOG, WATERMARK
 from strata.warehouse.catalog import Warehouse
 
@@ -45,12 +46,8 @@ def watermark_update(wh: Warehouse, name: str, loaded_at: dt.datetime, load_type
     The new table is checkpointed first, because a table cannot be replaced
     by a plan that still reads it.
     """
-    spark = wh.spark
-    new_row = spark.createDataFrame([(name, loaded_at, load_type)], WATERMARK.schema)
-    keep = wh.table(WATERMARK).filter(
-        F.col("table_name").isNull() | (F.col("table_name") != F.lit(name))
-    )
-    staged = keep.unionByName(new_row).checkpoint(eager=True)
+    new_row = wh.spark.createDataFrame([(name, loaded_at, load_type)], WATERMARK.schema)
+    staged = upsert_rows(wh.table(WATERMARK), new_row, WATERMARK.primary_key).checkpoint(eager=True)
     return wh.write(WATERMARK, staged, overwrite=True)
 
 

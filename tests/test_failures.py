@@ -85,6 +85,7 @@ def test_unknown_mode_rejected_before_any_write(spark):
 
 def test_malformed_csv_keeps_source_table(spark, tmp_path):
     wh = Warehouse.fresh(spark, "csv")
+    # made-up order lines; the second file carries a deliberately corrupted line number
     good = tmp_path / "items.csv"
     good.write_text(
         "order_id,order_item_id,product_id,seller_id,shipping_limit_date,price,freight_value\n"

@@ -57,3 +57,28 @@ def test_length_checks_ignore_trailing_spaces(spark):
     assert got == [("a", "abcd", 4), ("b", " ab", 3)]
     assert first_length_violation(df, widths) is not None
     assert first_length_violation(df.filter(F.col("a") == "abc  ").select("a"), {"a": 3}) is None
+
+
+def test_upsert_replaces_matching_keys_only(spark):
+    from strata.operators import upsert_rows
+
+    target = spark.createDataFrame([("bronze", 1), ("silver", 2), (None, 3)], "k string, v int")
+    updates = spark.createDataFrame([("bronze", 9), ("gold", 8)], "k string, v int")
+    got = sorted((tuple(r) for r in upsert_rows(target, updates, ["k"]).collect()), key=str)
+    assert got == sorted([("bronze", 9), ("gold", 8), ("silver", 2), (None, 3)], key=str)
+
+
+def test_defaults_fill_omitted_audit_columns(spark):
+    from strata.schemas import BRONZE_TABLES
+    from strata.warehouse.catalog import Warehouse
+
+    wh = Warehouse.fresh(spark, "defaults")
+    spec = BRONZE_TABLES["products"]
+    feed = spark.createDataFrame([("p1", "toys", 1, 2, 3, 4.0, 5.0, 6.0, 7.0)],
+                                 "product_id string, product_category_name string, product_name_lenght int,"
+                                 " product_description_lenght int, product_photos_qty int,"
+                                 " product_weight_g double, product_length_cm double,"
+                                 " product_height_cm double, product_width_cm double")
+    wh.write(spec, feed, overwrite=True)
+    row = wh.table(spec).first()
+    assert row["source_system"] == "csv_feed" and row["ingestion_timestamp"] is not None
