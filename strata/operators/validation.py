@@ -15,26 +15,33 @@ class LoadRejected(Exception):
 def length_violations(df: DataFrame, widths: dict[str, int]) -> DataFrame:
     """One row per (row, column) whose text exceeds the column's declared width.
 
-    Columns: column_name, value, length.  The width columns are unpivoted in a
-    single pass, so each row is scanned once whatever the number of columns.
+    Columns: column_name, value, length.  Rows are first filtered on "any
+    column too wide" (a plain predicate in the scan stage); only the rare rows
+    that pass are unpivoted into cells, so the check never multiplies a feed
+    by its column count.
     """
     cols = [c for c in widths if c in df.columns]
-    long_form = df.select(
+    any_too_wide = None
+    for c in cols:
+        cond = declared_length(c) > widths[c]
+        any_too_wide = cond if any_too_wide is None else (any_too_wide | cond)
+    cells = df.filter(any_too_wide).select(
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
+                    F.struct(
+                        F.lit(c).alias("column_name"),
+                        F.col(c).alias("value"),
+                        F.lit(widths[c]).alias("width"),
+                    )
                     for c in cols
                 ]
             )
         ).alias("cell")
-    ).select("cell.column_name", "cell.value")
-    width = F.element_at(
-        F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(widths[c]))]), F.col("column_name")
-    )
+    ).select("cell.*")
     return (
-        long_form.withColumn("length", declared_length("value"))
-        .filter(F.col("length") > width)
+        cells.withColumn("length", declared_length("value"))
+        .filter(F.col("length") > F.col("width"))
         .select("column_name", "value", "length")
     )
 
@@ -59,6 +66,36 @@ def first_length_violation(df: DataFrame, widths: dict[str, int]) -> str | None:
     return "a value exceeds its declared width"
 
 
+def first_length_violation_in(frames: dict[str, tuple[DataFrame, dict[str, int]]]) -> str | None:
+    """Describe one width violation across several frames, or None, in one Spark job.
+
+    ``frames`` maps a label to a frame and its column widths.  The frames are
+    scanned together (a union of their violating cells), so checking five
+    feeds costs one job instead of five.
+    """
+    parts = []
+    for label, (df, widths) in frames.items():
+        cols = [c for c in widths if c in df.columns]
+        if not cols:
+            continue
+        cells = length_violations(df, {c: widths[c] for c in cols})
+        parts.append(cells.select(F.lit(label).alias("label"), "column_name", "length"))
+    if not parts:
+        return None
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    hit = union.limit(1).collect()
+    if not hit:
+        return None
+    row = hit[0]
+    width = frames[row["label"]][1][row["column_name"]]
+    return (
+        f"{row['label']}: column {row['column_name']} holds {row['length']} characters,"
+        f" more than its width {width}"
+    )
+
+
 def first_duplicate_key(df: DataFrame, keys: list[str] | tuple[str, ...]) -> str | None:
     """Describe one key held by several rows (or a NULL key), or None.
 

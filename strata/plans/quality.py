@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from strata.functions.decimals import money_sum
 from strata.functions.parsing import parse_money, parse_time
-from strata.functions.text import clean_city, declared_length
+from strata.functions.text import clean_city
 from strata.operators.keys import duplicate_keys, rows_with_unseen_keys
+from strata.operators.validation import length_violations
 from strata.plans.silver import ORDER_TIMES
 from strata.schemas import FEED_ORDER, FEEDS
 
@@ -127,30 +128,14 @@ def unparseable_values(feeds: dict[str, DataFrame]) -> DataFrame:
 
 def string_length_violations(feeds: dict[str, DataFrame]) -> DataFrame:
     """Per feed row and column: values longer than the declared width."""
-    frames = []
-    for name in FEED_ORDER:
-        widths = FEEDS[name].widths
-        df = feeds[name]
-        cells = df.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(c).alias("column_name"),
-                            F.col(c).alias("value"),
-                            F.lit(w).alias("width"),
-                        )
-                        for c, w in widths.items()
-                    ]
-                )
-            ).alias("x")
-        ).select("x.*")
-        frames.append(
-            cells.withColumn("length", declared_length("value"))
-            .filter(F.col("length") > F.col("width"))
-            .select(F.lit(name).alias("feed"), "column_name", "value", F.col("length").cast("int"))
-        )
-    return _union(frames)
+    return _union(
+        [
+            length_violations(feeds[name], FEEDS[name].widths).select(
+                F.lit(name).alias("feed"), "column_name", "value", F.col("length").cast("int")
+            )
+            for name in FEED_ORDER
+        ]
+    )
 
 
 def primary_key_violations(customers: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from strata.operators.lineage import stamp_lineage
 from strata.operators.validation import (
     LoadRejected,
     first_duplicate_key,
-    first_length_violation,
+    first_length_violation_in,
 )
 from strata.plans import gold
 from strata.plans.silver import CLEANERS
@@ -113,10 +113,11 @@ def load_bronze(
     mode = parse_load_mode(mode)
     result = LayerResult("bronze", mode, start=clock.now())
     try:
-        for name in FEED_ORDER:
-            problem = first_length_violation(feeds[name], BRONZE_TABLES[name].widths)
-            if problem:
-                raise LoadRejected(f"bronze.{BRONZE_TABLES[name].name}: {problem}")
+        problem = first_length_violation_in(
+            {f"bronze.{BRONZE_TABLES[n].name}": (feeds[n], BRONZE_TABLES[n].widths) for n in FEED_ORDER}
+        )
+        if problem:
+            raise LoadRejected(problem)
         for name in FEED_ORDER:
             spec = BRONZE_TABLES[name]
             batch = stamp_lineage(feeds[name], clock.now(), source_system)
