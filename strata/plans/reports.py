@@ -259,3 +259,41 @@ def customer_cohorts(customers: DataFrame, orders: DataFrame) -> DataFrame:
         .groupBy("cohort_month", since.alias("months_since"))
         .agg(F.count(F.lit(1)).alias("active"))
     )
+
+
+def seller_delivery_performance(order_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller: lines handed to the carrier, how many after the seller's deadline.
+
+    Lines pair with their order on order_id; a line counts when both its
+    deadline and the order's carrier hand-over time are known.  Lines are
+    reduced per (seller, order, deadline) before meeting the orders, so a
+    seller with a very large share of lines enters the join pre-aggregated.
+    """
+    per_order = order_items.filter(F.col("shipping_limit_date").isNotNull()).groupBy(
+        "seller_id", "order_id", "shipping_limit_date"
+    ).agg(F.count(F.lit(1)).alias("lines"))
+    handed = orders.filter(F.col("order_delivered_carrier_date").isNotNull()).select(
+        "order_id", "order_delivered_carrier_date"
+    )
+    late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
+    per_seller = (
+        per_order.join(handed, "order_id")
+        .groupBy("seller_id")
+        .agg(
+            F.sum("lines").cast("bigint").alias("lines"),
+            F.sum(F.when(late, F.col("lines")).otherwise(0)).cast("bigint").alias("late_lines"),
+        )
+    )
+    return per_seller.withColumn(
+        "late_share", (F.col("late_lines") / F.col("lines")).cast("double")
+    )
+
+
+def payment_split_orders(payments: DataFrame) -> DataFrame:
+    """How many orders were paid in one, two, three or more payment rows, and their revenue."""
+    per_order = payments.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("payment_rows"), F.sum("payment_value").alias("revenue")
+    )
+    return per_order.groupBy("payment_rows").agg(
+        F.count(F.lit(1)).alias("orders"), money_sum("revenue").alias("revenue")
+    )

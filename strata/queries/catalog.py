@@ -34,6 +34,8 @@ QUERIES = {
     "freight_share_by_category": reports.freight_share_by_category,
     "basket_size_distribution": reports.basket_size_distribution,
     "customer_cohorts": reports.customer_cohorts,
+    "seller_delivery_performance": reports.seller_delivery_performance,
+    "payment_split_orders": reports.payment_split_orders,
     # data quality
     "feed_profile": quality.feed_profile,
     "null_key_rows": quality.null_key_rows,
@@ -79,6 +81,7 @@ QUERIES = {
     "load_silver_snapshot": warehouse.load_silver_snapshot,
     "load_gold_snapshot": warehouse.load_gold_snapshot,
     "run_snapshot": warehouse.run_snapshot,
+    "table_row_counts": warehouse.table_row_counts,
 }
 
 

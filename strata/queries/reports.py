@@ -197,3 +197,32 @@ SELECT co.cm AS cohort_month,
 FROM pm JOIN co ON pm.person = co.person
 GROUP BY 1, 2
 """
+
+
+def seller_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller: lines handed to the carrier and how many after the seller's deadline."""
+    t = clean_tables(spark, data_dir)
+    return reports.seller_delivery_performance(t.order_items, t.orders)
+
+
+def payment_split_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders by number of payment rows, with their payment revenue."""
+    return reports.payment_split_orders(clean_tables(spark, data_dir).payments)
+
+
+SELLER_DELIVERY_PERFORMANCE_DUCKDB_SQL = with_clean("order_items_clean", "orders_clean") + """
+SELECT oi.seller_id, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE o.order_delivered_carrier_date > oi.shipping_limit_date) AS late_lines,
+       CAST(COUNT(*) FILTER (WHERE o.order_delivered_carrier_date > oi.shipping_limit_date) AS DOUBLE)
+         / COUNT(*) AS late_share
+FROM order_items_clean oi JOIN orders_clean o ON oi.order_id = o.order_id
+WHERE oi.shipping_limit_date IS NOT NULL AND o.order_delivered_carrier_date IS NOT NULL
+GROUP BY 1
+"""
+
+PAYMENT_SPLIT_ORDERS_DUCKDB_SQL = with_clean("payments_clean") + """
+SELECT payment_rows, COUNT(*) AS orders, CAST(SUM(revenue) AS DECIMAL(38,2)) AS revenue
+FROM (SELECT order_id, COUNT(*) AS payment_rows, SUM(payment_value) AS revenue
+      FROM payments_clean GROUP BY 1)
+GROUP BY 1
+"""

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.queries.common import RUN_TIME, SOURCE_NAME
-from strata.queries.duckdb_sql import with_clean
-from strata.schemas import BRONZE_TABLES, FEED_ORDER, GOLD_TABLES, SILVER_TABLES, WATERMARK
+from strata.queries.duckdb_sql import CLEAN, with_clean
+from strata.schemas import BRONZE_TABLES, FEED_ORDER, GOLD_TABLES, RUN_LOG, SILVER_TABLES, WATERMARK
 from strata.sources.feeds import read_feeds, read_run_log, read_watermark
 from strata.warehouse import control
 from strata.warehouse.catalog import Warehouse
@@ -253,3 +255,35 @@ FROM load_watermark
 UNION ALL
 SELECT 'control.pipeline_log', CAST(COUNT(*) * 0 AS BIGINT) FROM load_log
 """
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows in every warehouse table after a snapshot load of the folder's feeds."""
+    wh = snapshot_warehouse(spark, data_dir)
+    specs = (
+        [BRONZE_TABLES[f] for f in FEED_ORDER]
+        + [SILVER_TABLES[f] for f in FEED_ORDER]
+        + [GOLD_TABLES[g] for g in ("dim_customers", "dim_products", "fact_sales", "fact_orders")]
+        + [WATERMARK, RUN_LOG]
+    )
+    frames = [
+        wh.table(s).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(s.layer).alias("layer"), F.lit(s.qualified).alias("table_name"), "rows"
+        )
+        for s in specs
+    ]
+    return reduce(DataFrame.unionByName, frames)
+
+
+TABLE_ROW_COUNTS_DUCKDB_SQL = _GOLD.replace("WITH ", "WITH payments_clean AS (" + CLEAN["payments_clean"] + "\n),\n", 1) + (
+    "\nUNION ALL\n".join(
+        [f"SELECT 'bronze' AS layer, 'bronze.{BRONZE_TABLES[f].name}' AS table_name, COUNT(*) AS rows FROM src_{f}"
+         for f in FEED_ORDER]
+        + [f"SELECT 'silver', 'silver.{SILVER_TABLES[f].name}', COUNT(*) FROM {SILVER_TABLES[f].name}"
+           for f in FEED_ORDER]
+        + [f"SELECT 'gold', 'gold.{n}', COUNT(*) FROM {a}"
+           for n, a in (("dim_customers", "dc"), ("dim_products", "dp"), ("fact_sales", "fs"), ("fact_orders", "fo"))]
+        + ["SELECT 'control', 'control.pipeline_watermark', CAST(1 AS BIGINT)",
+           "SELECT 'control', 'control.pipeline_log', CAST(3 AS BIGINT)"]
+    )
+)

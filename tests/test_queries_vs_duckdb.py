@@ -20,7 +20,7 @@ ORDER_KEYS = {
 NEEDS_VALID_KEYS = {
     "silver_customers", "silver_orders", "silver_order_items", "silver_products", "silver_payments",
     "dim_customers", "dim_products", "fact_sales", "fact_orders",
-    "load_silver_snapshot", "load_gold_snapshot", "run_snapshot",
+    "load_silver_snapshot", "load_gold_snapshot", "run_snapshot", "table_row_counts",
 }
 
 
