@@ -7,7 +7,9 @@ so a stopped job restarts where it left off.
 * Landing and line cleaning write with Spark's file sink, which commits each
   micro-batch to a log in the table folder: a replayed batch never doubles
   rows and readers (catalog tables included) see only committed files.  A
-  table filled this way must be written by its stream only.
+  table filled this way must be written by its stream only, and must not be
+  bucketed (open the warehouse with ``buckets=0``): the file sink writes
+  plain files.
 * The daily sales job unions clean orders and clean payments into one stream
   and, per micro-batch, stores the new rows (replays overwrite the same
   batch folder), finds the purchase days the batch touches (new orders'
@@ -37,6 +39,11 @@ def _arrivals(spark: SparkSession, feed: str, path: str, fmt: str, files_per_bat
     return reader.load(path)
 
 
+def _require_unbucketed(wh: Warehouse, spec) -> None:
+    if wh.bucket_columns(spec):
+        raise ValueError(f"{spec.qualified} is bucketed; stream into a warehouse opened with buckets=0")
+
+
 def _start(df: DataFrame, name: str, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = (
         df.writeStream.queryName(name)
@@ -65,6 +72,7 @@ def land_feed_stream(
     the query processes what has arrived and stops; otherwise it polls.
     """
     spec = BRONZE_TABLES[feed]
+    _require_unbucketed(wh, spec)
     rows = _arrivals(wh.spark, feed, arrivals, fmt, files_per_batch)
     stamped = rows.withColumns(
         {"ingestion_timestamp": F.localtimestamp(), "source_system": F.lit(source_system)}
@@ -82,6 +90,7 @@ def clean_lines_stream(
 ) -> StreamingQuery:
     """Clean arriving order lines as the batch load does and append them to silver."""
     spec = SILVER_TABLES["order_items"]
+    _require_unbucketed(wh, spec)
     rows = _arrivals(wh.spark, "order_items", arrivals, fmt, files_per_batch)
     clean = clean_order_items(rows, cleaned_at=None)
     return _start(wh.conform(spec, clean), "clean_lines", wh.path(spec), checkpoint, available_now)

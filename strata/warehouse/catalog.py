@@ -20,25 +20,48 @@ from strata.schemas import AUDIT_DEFAULTS, LAYERS, SILVER_TABLES, TableSpec, all
 from strata.session import ensure_checkpoint_dir, scratch_location
 
 
+BUCKETED_LAYERS = ("bronze", "silver", "gold")
+
+
 def _ddl(spec: TableSpec) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
 
 
+def _any_null(cols):
+    cond = None
+    for c in cols:
+        piece = F.col(c).isNull()
+        cond = piece if cond is None else (cond | piece)
+    return cond
+
+
 class Warehouse:
     """Handle on one warehouse: its root folder and catalog namespace."""
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str = ""):
+    def __init__(
+        self, spark: SparkSession, root: str, namespace: str = "", buckets: int | None = None
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
+        if buckets is None:
+            default = spark.conf.get("spark.sql.shuffle.partitions", "200")
+            buckets = int(spark.conf.get("spark.strata.buckets", default))
+        self.buckets = buckets
 
     @classmethod
-    def fresh(cls, spark: SparkSession, label: str) -> "Warehouse":
+    def fresh(cls, spark: SparkSession, label: str, buckets: int | None = None) -> "Warehouse":
         """A new, empty warehouse in its own folder under the shared root."""
-        wh = cls(spark, scratch_location(spark, label), f"w{uuid.uuid4().hex[:10]}_")
+        wh = cls(spark, scratch_location(spark, label), f"w{uuid.uuid4().hex[:10]}_", buckets)
         wh.create()
         return wh
 
+    def bucket_columns(self, spec: TableSpec) -> tuple[str, ...]:
+        """The columns a table is bucketed by (empty when it is not bucketed)."""
+        if self.buckets and spec.layer in BUCKETED_LAYERS and spec.load_key:
+            return spec.load_key
+        return ()
+
     # names -------------------------------------------------------------
     def database(self, layer: str) -> str:
         return f"{self.namespace}{layer}"
@@ -59,9 +82,13 @@ class Warehouse:
                 f"LOCATION '{self.root}/{layer}'"
             )
         for spec in all_tables():
+            cols = self.bucket_columns(spec)
+            clustered = (
+                f"CLUSTERED BY ({', '.join(cols)}) INTO {self.buckets} BUCKETS " if cols else ""
+            )
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name(spec)} ({_ddl(spec)}) "
-                f"USING parquet LOCATION '{self.path(spec)}'"
+                f"USING parquet {clustered}LOCATION '{self.path(spec)}'"
             )
         create_catalog_views(
             self.spark,
@@ -95,7 +122,15 @@ class Warehouse:
         pass over the data is needed.
         """
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        counted = self.conform(spec, df).observe(obs, F.count(F.lit(1)).alias("rows"))
+        rows = self.conform(spec, df)
+        cols = self.bucket_columns(spec)
+        if cols:
+            # One task per bucket writes one file.  Rows with a NULL key all
+            # fall in one bucket; they keep their input split so a feed full
+            # of them does not funnel through a single task.
+            keyed = rows.filter(~_any_null(cols)).repartition(self.buckets, *cols)
+            rows = keyed.unionByName(rows.filter(_any_null(cols)))
+        counted = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
         counted.write.insertInto(self.name(spec), overwrite=overwrite)
         self.spark.catalog.refreshTable(self.name(spec))
         return int(obs.get.get("rows", 0) or 0)
