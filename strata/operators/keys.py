@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.session import ensure_checkpoint_dir
 
 
 def _any_null(keys: list[str] | tuple[str, ...]):
@@ -58,39 +57,41 @@ def duplicate_keys(df: DataFrame, keys: list[str] | tuple[str, ...]) -> DataFram
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
 
 
+# Rows are numbered bucket by bucket; a bucket is the first four hex digits of
+# the MD5 of the first ordering column (65,536 buckets).
+KEY_BUCKET_DIGITS = 4
+
+
+def key_bucket(c: str):
+    """Bucket of a row for numbering: a stable, portable hash prefix of one column."""
+    return F.coalesce(F.substring(F.md5(F.col(c).cast("string")), 1, KEY_BUCKET_DIGITS), F.lit(""))
+
+
 def assign_surrogate_keys(
     df: DataFrame,
     key_name: str,
     order_by: list[str] | tuple[str, ...],
     start_after: int = 0,
 ) -> DataFrame:
-    """Number rows ``start_after + 1 .. start_after + n`` in the order of ``order_by``.
-
-    The numbering is the global rank by ``order_by``, so it does not depend on
-    how the input is split.  No step moves all rows through one partition:
-
-    1. range-partition on the ordering columns and sort within partitions;
-    2. note each row's partition and position within it, and checkpoint the
-       result so later passes see exactly the same layout (range bounds are
-       sampled, so a recomputation could otherwise cut differently);
-    3. count rows per partition (one small row per partition), turn the counts
-       into running offsets, and add them to the positions through a
-       broadcast join whose size is bounded by the partition count.
+    """Number rows ``start_after + 1 .. start_after + n``, densely and repeatably.
+
+    Rows are ranked by (bucket of the first ordering column, ordering
+    columns): ``row_number`` runs within each bucket, the bucket sizes become
+    running offsets in a table of at most 65,536 rows, and that table is
+    broadcast back.  The rank depends only on the rows themselves, never on
+    how the input is split, so a recomputed task after a lost executor gets
+    the same numbers and no intermediate result has to be materialized.
+    Both uses of the ranked rows share one shuffle, so the input is computed
+    once.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     order = [F.col(c).asc_nulls_first() for c in order_by]
-    staged = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn(
-            "_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33)
-        )
-        .checkpoint(eager=True)
+    within = Window.partitionBy("_bucket").orderBy(*order)
+    ranked = df.withColumn("_bucket", key_bucket(order_by[0])).withColumn(
+        "_rank", F.row_number().over(within)
     )
-    counts = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0)))
-    numbered = staged.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-    key = F.lit(start_after).cast("long") + F.col("_offset") + F.col("_pos") + F.lit(1)
-    return numbered.withColumn(key_name, key).drop("_part", "_pos", "_offset")
+    sizes = ranked.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = ranked.join(F.broadcast(offsets), "_bucket")
+    key = F.lit(start_after).cast("long") + F.col("_offset") + F.col("_rank").cast("long")
+    return numbered.withColumn(key_name, key).drop("_bucket", "_rank", "_offset")

@@ -137,8 +137,9 @@ def reset_control_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB statements of what the snapshot tables hold.  Surrogate keys follow
-# the numbering order the loads use (natural key; for sales lines order id,
-# product key, price, freight with NULLs first).
+# the numbering order the loads use: the first four hex digits of the MD5 of
+# the first ordering column, then the ordering columns (natural key; for sales
+# lines order id, product key, price, freight with NULLs first).
 _T = "TIMESTAMP '2024-01-01 00:00:00'"
 
 
@@ -164,11 +165,11 @@ SILVER_PRODUCTS_DUCKDB_SQL = _silver_sql("products_clean")
 SILVER_PAYMENTS_DUCKDB_SQL = _silver_sql("payments_clean")
 
 _DIMS = """dc AS (
-  SELECT ROW_NUMBER() OVER (ORDER BY customer_id) AS customer_key,
+  SELECT ROW_NUMBER() OVER (ORDER BY substr(md5(customer_id), 1, 4), customer_id) AS customer_key,
          customer_id, customer_city, customer_state
   FROM customers_clean),
 dp AS (
-  SELECT ROW_NUMBER() OVER (ORDER BY product_id) AS product_key,
+  SELECT ROW_NUMBER() OVER (ORDER BY substr(md5(product_id), 1, 4), product_id) AS product_key,
          product_id, product_category_name, product_weight_g
   FROM products_clean),
 fs AS (
@@ -187,12 +188,12 @@ _GOLD = with_clean(
 DIM_CUSTOMERS_DUCKDB_SQL = _GOLD + "SELECT * FROM dc"
 DIM_PRODUCTS_DUCKDB_SQL = _GOLD + "SELECT * FROM dp"
 FACT_SALES_DUCKDB_SQL = _GOLD + """
-SELECT ROW_NUMBER() OVER (ORDER BY order_id, product_key, price NULLS FIRST,
-                          freight_value NULLS FIRST) AS sales_key, *
+SELECT ROW_NUMBER() OVER (ORDER BY substr(md5(order_id), 1, 4), order_id, product_key,
+                          price NULLS FIRST, freight_value NULLS FIRST) AS sales_key, *
 FROM fs
 """
 FACT_ORDERS_DUCKDB_SQL = _GOLD + """
-SELECT ROW_NUMBER() OVER (ORDER BY order_id) AS order_key, * FROM fo
+SELECT ROW_NUMBER() OVER (ORDER BY substr(md5(order_id), 1, 4), order_id) AS order_key, * FROM fo
 """
 
 

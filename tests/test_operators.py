@@ -31,9 +31,13 @@ def test_surrogate_keys_dense_and_layout_independent(spark):
     assert all(r == results[0] for r in results)
     keys = sorted(sk for _, sk in results[0])
     assert keys == list(range(11, 11 + len(rows)))
-    first = dict(results[0])
-    assert first[""] == 11  # NULL sorts first
-    assert first["id0000"] == 12
+    import hashlib
+
+    expected = sorted(
+        (r[0] or "" for r in rows),
+        key=lambda k: (hashlib.md5(k.encode()).hexdigest()[:4] if k else "", k),
+    )
+    assert [k for k, _ in sorted(results[0], key=lambda r: r[1])] == expected
 
 
 def test_surrogate_keys_on_empty_input(spark):

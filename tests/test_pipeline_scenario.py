@@ -97,4 +97,8 @@ def test_surrogate_keys_dense_and_continued(runs):
         keys = sorted(r[0] for r in wh.table(spec).select(spec.surrogate_key).collect())
         assert keys == list(range(1, len(keys) + 1)), name
     dims = {r["customer_id"]: r["customer_key"] for r in wh.table(GOLD_TABLES["dim_customers"]).collect()}
-    assert dims == {"c1": 1, "c2": 2, "c3": 3, "c4": 4}
+    import hashlib
+
+    first_run = sorted(["c1", "c2", "c3"], key=lambda k: (hashlib.md5(k.encode()).hexdigest()[:4], k))
+    assert {k: dims[k] for k in first_run} == {k: i + 1 for i, k in enumerate(first_run)}
+    assert dims["c4"] == 4  # arrived in the second run: numbered on from the largest key
