@@ -27,13 +27,6 @@ def _ddl(spec: TableSpec) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
 
 
-def _any_null(cols):
-    cond = None
-    for c in cols:
-        piece = F.col(c).isNull()
-        cond = piece if cond is None else (cond | piece)
-    return cond
-
 
 class Warehouse:
     """Handle on one warehouse: its root folder and catalog namespace."""
@@ -125,11 +118,11 @@ class Warehouse:
         rows = self.conform(spec, df)
         cols = self.bucket_columns(spec)
         if cols:
-            # One task per bucket writes one file.  Rows with a NULL key all
-            # fall in one bucket; they keep their input split so a feed full
-            # of them does not funnel through a single task.
-            keyed = rows.filter(~_any_null(cols)).repartition(self.buckets, *cols)
-            rows = keyed.unionByName(rows.filter(_any_null(cols)))
+            # Rows travel to their bucket's task, so each bucket gets few files.
+            # The rebalance hint lets AQE split a bucket holding an outsized
+            # share of rows (one hot key, or the many rows with a NULL key)
+            # over several tasks and files, and merge small ones.
+            rows = rows.hint("rebalance", self.buckets, *cols)
         counted = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
         counted.write.insertInto(self.name(spec), overwrite=overwrite)
         self.spark.catalog.refreshTable(self.name(spec))

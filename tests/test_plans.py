@@ -34,3 +34,24 @@ def test_plan_has_no_python_udf_or_cartesian_product(spark, sf001, job):
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = views.sales_summary(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "order_status" not in plan and "payment_type" not in plan
+
+
+def test_incremental_anti_join_reads_bucketed_target_without_shuffle(spark):
+    from strata.operators.keys import rows_with_unseen_keys
+    from strata.schemas import BRONZE_TABLES, FEEDS
+    from strata.warehouse.catalog import Warehouse
+    from tests import scenario
+
+    wh = Warehouse.fresh(spark, "bucketed", buckets=4)
+    spec = BRONZE_TABLES["order_items"]
+    feed = spark.createDataFrame(scenario.ITEMS_1, FEEDS["order_items"].schema)
+    wh.write(spec, feed, overwrite=True)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = rows_with_unseen_keys(feed, wh.table(spec), spec.load_key)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line and spec.name in line]
+    assert scan and "Bucketed: true" in scan[0]
+    assert plan.count("Exchange hashpartitioning") == 1  # only the new batch moves
