@@ -21,6 +21,7 @@ from strata.session import ensure_checkpoint_dir, scratch_location
 
 
 BUCKETED_LAYERS = ("bronze", "silver", "gold")
+DEFAULT_MAX_BUCKETS = 64
 
 
 def _ddl(spec: TableSpec) -> str:
@@ -38,8 +39,12 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.namespace = namespace
         if buckets is None:
-            default = spark.conf.get("spark.sql.shuffle.partitions", "200")
-            buckets = int(spark.conf.get("spark.strata.buckets", default))
+            configured = spark.conf.get("spark.strata.buckets", None)
+            if configured is not None:
+                buckets = int(configured)
+            else:
+                shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+                buckets = min(shuffle, DEFAULT_MAX_BUCKETS)
         self.buckets = buckets
 
     @classmethod

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.keys import rows_with_unseen_keys
-from strata.schemas import BRONZE_TABLES, FEED_ORDER, TableSpec
+from strata.schemas import BRONZE_TABLES, FEED_ORDER, RUN_LOG, TableSpec
 from strata.warehouse.catalog import Warehouse
 from strata.warehouse.loads import LayerResult, RunResult, TableLoad
 
@@ -42,8 +42,6 @@ def loads_with_rows_after(wh: Warehouse, run: RunResult, specs: list[TableSpec])
 
 def layer_log_rows(wh: Warehouse, layers: list[LayerResult]) -> DataFrame:
     """The run-log rows the given layers appended."""
-    from strata.schemas import RUN_LOG
-
     ids = [layer.log_id for layer in layers if layer.log_id is not None]
     return wh.table(RUN_LOG).filter(F.col("log_id").isin(ids)).select(*LOG_COLUMNS)
 
