@@ -14,8 +14,8 @@ so a stopped job restarts where it left off.
   and, per micro-batch, stores the new rows (replays overwrite the same
   batch folder), finds the purchase days the batch touches (new orders'
   days, and the days of earlier orders that new payments belong to), and
-  recomputes only those days into a table partitioned by day with dynamic
-  partition overwrite.  No row is ever dropped as late: a payment that
+  recomputes only those days (from their orders and those orders' payments)
+  into a table partitioned by day with dynamic partition overwrite.  No row is ever dropped as late: a payment that
   arrives before its order simply waits in the state tables.
 """
 
@@ -183,7 +183,13 @@ class DailySalesStream:
                 F.col("order_date").eqNullSafe(F.col("touched_date")),
                 "left_semi",
             )
-            figures = views.sales_summary(affected.drop("order_date"), payments)
+            # Only the payments of affected orders are aggregated; AQE broadcasts
+            # the affected order ids when they are small enough.
+            affected = affected.drop("order_date")
+            their_payments = payments.join(
+                affected.select("order_id").distinct(), "order_id", "left_semi"
+            )
+            figures = views.sales_summary(affected, their_payments)
             (
                 figures.select(*[f.name for f in SUMMARY_SCHEMA.fields])
                 .write.mode("overwrite")
