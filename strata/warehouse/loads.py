@@ -76,11 +76,16 @@ class LayerResult:
 
 
 class LayerFailed(RuntimeError):
-    """A layer load failed; its log row has been written."""
+    """A layer load failed; its log row has been written.
+
+    ``result`` is the failed layer; ``run`` is set by ``run_pipeline`` to the
+    layers of the run so far, the failed one included.
+    """
 
     def __init__(self, result: LayerResult):
         super().__init__(f"{LAYER_JOB_NAMES[result.layer]} failed: {result.error}")
         self.result = result
+        self.run: RunResult | None = None
 
 
 def _finish(wh: Warehouse, result: LayerResult, clock: Clock, error: Exception | None):
