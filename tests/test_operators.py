@@ -86,3 +86,18 @@ def test_defaults_fill_omitted_audit_columns(spark):
     wh.write(spec, feed, overwrite=True)
     row = wh.table(spec).first()
     assert row["source_system"] == "csv_feed" and row["ingestion_timestamp"] is not None
+
+
+def test_watermark_selection_is_exact(spark):
+    import datetime as dt
+
+    from strata.schemas import WATERMARK
+    from strata.warehouse.control import select_watermark
+
+    t = dt.datetime(2024, 1, 1)
+    table = spark.createDataFrame(
+        [("bronze", t, "snapshot"), ("Bronze", t, "incremental"), ("bronze ", t, "snapshot")], WATERMARK.schema
+    )
+    assert [r["load_type"] for r in select_watermark(table, "bronze").collect()] == ["snapshot"]
+    assert select_watermark(table, "gold").count() == 0
+    assert select_watermark(table).count() == 3
