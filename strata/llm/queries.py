@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import quality_rules, simhash
+from strata.llm import mixing, packing, quality_rules, simhash, token_lengths
+from strata.llm.tokens import tokenizer_path
 
 SHINGLE_WORDS = 4
 SIMHASH_RADIUS = 4
+VOCABULARY = "word_bpe_49k.json"
+WINDOW_TOKENS = 4096
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,3 +35,20 @@ def quality_rule_results(spark: SparkSession, data_dir: str) -> DataFrame:
         (~quality_rules.rejected_by("base") & ~quality_rules.rejected_by(quality_rules.CURRENT_POLICY)).alias("kept"),
         F.col("ledger.failed").alias("failed_rules"),
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of the sources by weight 5, 2, 1 takes."""
+    return mixing.mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document and its place in the training windows."""
+    documents = read_table(spark, data_dir, "documents")
+    return packing.pack_documents(documents, tokenizer_path(VOCABULARY), WINDOW_TOKENS)
+
+
+def token_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every encoded length, what a context limit there keeps and loses."""
+    documents = read_table(spark, data_dir, "documents")
+    return token_lengths.context_table(token_lengths.length_histogram(documents, tokenizer_path(VOCABULARY)))

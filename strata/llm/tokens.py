@@ -9,16 +9,22 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections import ChainMap
 from collections.abc import Iterable, Iterator
 from functools import cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Words remembered per process, which bounds its memory; beyond that it starts afresh.
-REMEMBERED_WORDS = 400_000
+# Words remembered per process, which bounds its memory.  Frequent words come early and stay.
+REMEMBERED_WORDS = 600_000
 ID_BYTES = 4
+PORTION_BYTES = 1_000_000
+# New words are encoded many at a time, kept apart by a private-use character that texts do not hold.
+WORDS_AT_ONCE = 500
+DIVIDER = "\ue000"
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
@@ -39,25 +45,48 @@ class WordEncoder:
         apart, together = (self._encode(t) for t in (["some", "words"], ["some \n words"]))
         if b"".join(apart) != together[0]:
             raise ValueError(f"{path}: white space matters to this vocabulary")
+        (self._divider,) = self._encode([DIVIDER])
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [b"".join(i.to_bytes(ID_BYTES, "little") for i in e.ids) for e in encodings]
+        return [np.array(e.ids, "<u4").tobytes() for e in encodings]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        groups = [words[k : k + WORDS_AT_ONCE] for k in range(0, len(words), WORDS_AT_ONCE)]
+        encoded = []
+        for group, ids in zip(groups, self._encode([f" {DIVIDER} ".join(g) for g in groups])):
+            parts = ids.split(self._divider)
+            # A word that holds the divider itself shows up as a part too many.
+            encoded += parts if len(parts) == len(group) else self._encode(group)
+        return encoded
 
     def encode(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
         """The ids of each UTF-8 text; None is an empty text."""
+        portion, size = [], 0
+        for text in texts:
+            portion.append((text or b"").split())
+            size += len(text or b"")
+            if size > PORTION_BYTES:
+                yield from self._look_up(portion)
+                portion, size = [], 0
+        yield from self._look_up(portion)
+
+    def _look_up(self, texts: list[list[bytes]]) -> Iterator[bytes]:
+        unknown = [w for w in set().union(*texts) if w not in self._words]
+        new = dict(zip(unknown, self._encode_words([w.decode("utf-8", "replace") for w in unknown])))
+        if len(self._words) < REMEMBERED_WORDS:
+            self._words |= new
+            known = self._words
+        else:
+            known = ChainMap(self._words, new)
         for text in texts:
-            words = (text or b"").split()
-            unknown = [w for w in set(words) if w not in self._words]
-            if unknown:
-                if len(self._words) + len(unknown) > REMEMBERED_WORDS:
-                    self._words.clear()
-                    unknown = list(set(words))
-                self._words.update(zip(unknown, self._encode([w.decode("utf-8", "replace") for w in unknown])))
-            yield b"".join(map(self._words.__getitem__, words))
+            yield b"".join(map(known.__getitem__, text))
 
 
-encoder = cache(WordEncoder)
+@cache
+def encoder(path: str) -> WordEncoder:
+    """The process's encoder of a vocabulary file."""
+    return WordEncoder(path)
 
 
 def token_count(text: Column, path: str) -> Column:
