@@ -20,6 +20,8 @@ def rank_within(df: DataFrame, groups: Sequence[str], order: Sequence[str]) -> D
     empty.
     """
     keys = [F.col(c) for c in (*groups, *order)]
+    # Finding the ranges reads the rows once more, so they are computed before.
+    df = stage(df, "unranked")
     spread = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     sorted_rows = stage(spread.withColumn("_place", F.monotonically_increasing_id()), "ranges")
     part = F.shiftright("_place", 33).alias("_part")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import mixing, packing, quality_rules, simhash, token_lengths
+from strata.llm import licenses, line_crf, main_text, mixing, neighbours, packing, quality_rules, simhash, token_lengths, warc
 from strata.llm.tokens import tokenizer_path
 
 SHINGLE_WORDS = 4
@@ -52,3 +52,36 @@ def token_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every encoded length, what a context limit there keeps and loses."""
     documents = read_table(spark, data_dir, "documents")
     return token_lengths.context_table(token_lengths.length_histogram(documents, tokenizer_path(VOCABULARY)))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as read back from web archives, equal payloads stored once."""
+    return warc.archive_round_trip(read_table(spark, data_dir, "pages"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence statements in every document."""
+    return licenses.license_scan(read_table(spark, data_dir, "documents"))
+
+
+KEEP_FROM = 0.7
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, from line labels learned on three quarters of the labelled documents."""
+    documents = read_table(spark, data_dir, "documents")
+    model = line_crf.train(documents, read_table(spark, data_dir, "labels"))
+    scored = documents.select("doc_id", line_crf.quality_score(F.col("text"), model).alias("score"))
+    return scored.select(
+        "doc_id", line_crf.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= KEEP_FROM).cast("int").alias("predicted")
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return neighbours.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
