@@ -104,7 +104,8 @@ def rule_ledger(documents: DataFrame, text: str = "text") -> DataFrame:
     measured = d.select(*counted, "n_words", F.coalesce(_total(covered), F.lit(0)).cast("long").alias("n_repeat_words"))
     bits = [F.when(failed, F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, failed in enumerate(RULES.values())]
     failed = reduce(lambda a, b: a.bitwiseOR(b), bits)
-    ledger = F.struct(*MEASUREMENTS, failed.alias("failed")).alias("ledger")
+    # Spark would move a later filter on the ledger below all steps and so repeat them; it can't pass an explode.
+    ledger = F.explode_outer(F.array(F.struct(*MEASUREMENTS, failed.alias("failed")))).alias("ledger")
     return measured.select(*[F.col(f"d.`{c}`") for c in documents.columns], ledger)
 
 
