@@ -34,7 +34,7 @@ def approx_daily_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 def approx_customers_by_state(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Approximate distinct buying persons per customer state."""
-    buyers = customers.join(orders.select("customer_id"), "customer_id", "left_semi")
+    buyers = customers.join(orders.select("customer_id").distinct(), "customer_id", "left_semi")
     return buyers.groupBy("customer_state").agg(
         F.approx_count_distinct("customer_unique_id", DISTINCT_RSD).alias("approx_buyers")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.runlog import elapsed_seconds, run_summary
+from strata.operators.lineage import time_literal
 
 
 def run_log_history(log: DataFrame) -> DataFrame:
@@ -46,6 +47,6 @@ def run_stats_by_layer(log: DataFrame) -> DataFrame:
 def run_total_rows(log: DataFrame, since: dt.datetime) -> DataFrame:
     """Rows loaded by successful layer runs that started at or after ``since``."""
     chosen = log.filter(
-        (F.col("start_time") >= F.lit(since).cast("timestamp_ntz")) & (F.col("status") == "success")
+        (F.col("start_time") >= time_literal(since)) & (F.col("status") == "success")
     )
     return chosen.agg(F.coalesce(F.sum("rows_processed"), F.lit(0)).cast("bigint").alias("total_rows"))

@@ -2,14 +2,13 @@
 
 Each job loads a new warehouse under the session's shared folder (see
 ``strata.session.shared_root``) with a fixed run time and source name, then
-reads the written tables back.  The per-table queries share one snapshot
-warehouse per session and data folder, which nothing else writes to.
+reads the written tables back.  A per-table job loads that table and what it is
+made from, nothing else.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import threading
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,35 +21,14 @@ from strata.sources.feeds import read_feeds, read_run_log, read_watermark
 from strata.warehouse import control
 from strata.warehouse.catalog import Warehouse
 from strata.warehouse.control import FixedClock
-from strata.warehouse.loads import LayerFailed, load_bronze, load_gold, load_silver, run_pipeline
+from strata.warehouse.loads import load_bronze, load_gold, load_silver, load_table_from_feeds, run_pipeline
 from strata.warehouse.reports import layer_log_rows, loads_frame
 
-_snapshots: dict[tuple[str, str], tuple[Warehouse, LayerFailed | None]] = {}
-_lock = threading.Lock()
-_LAYER_ORDER = {"bronze": 0, "silver": 1, "gold": 2}
-
-
-def snapshot_warehouse(spark: SparkSession, data_dir: str, layer: str = "gold") -> Warehouse:
-    """A warehouse holding one snapshot run over the folder's feeds (made once).
-
-    If a layer fails its checks, the layers before it are still served and a
-    request for that layer or a later one raises the layer's failure.
-    """
-    key = (spark.sparkContext.applicationId, data_dir)
-    with _lock:
-        if key not in _snapshots:
-            wh = Warehouse.fresh(spark, "snapshot")
-            failure = None
-            try:
-                run_pipeline(
-                    wh, read_feeds(spark, data_dir), "snapshot", FixedClock(RUN_TIME), SOURCE_NAME
-                )
-            except LayerFailed as failed:
-                failure = failed
-            _snapshots[key] = (wh, failure)
-        wh, failure = _snapshots[key]
-    if failure is not None and _LAYER_ORDER[layer] >= _LAYER_ORDER[failure.result.layer]:
-        raise failure
+
+def snapshot_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse after one snapshot run over the folder's feeds."""
+    wh = Warehouse.fresh(spark, "snapshot")
+    run_pipeline(wh, read_feeds(spark, data_dir), "snapshot", FixedClock(RUN_TIME), SOURCE_NAME)
     return wh
 
 
@@ -63,10 +41,11 @@ def seeded_warehouse(spark: SparkSession, data_dir: str, label: str) -> Warehous
 
 def _table(spec):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return snapshot_warehouse(spark, data_dir, spec.layer).table(spec)
+        wh = Warehouse.fresh(spark, spec.name)
+        return load_table_from_feeds(wh, spec, read_feeds(spark, data_dir), FixedClock(RUN_TIME), SOURCE_NAME)
 
     job.__name__ = spec.name
-    job.__doc__ = f"Contents of {spec.qualified} after a snapshot load of the folder's feeds."
+    job.__doc__ = f"Contents of {spec.qualified} after a snapshot load of the feeds it is made from."
     return job
 
 
@@ -259,7 +238,7 @@ SELECT 'control.pipeline_log', CAST(COUNT(*) * 0 AS BIGINT) FROM load_log
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows in every warehouse table after a snapshot load of the folder's feeds."""
+    """Rows in every warehouse table after a snapshot load of the feeds it is made from."""
     wh = snapshot_warehouse(spark, data_dir)
     specs = (
         [BRONZE_TABLES[f] for f in FEED_ORDER]

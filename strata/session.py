@@ -43,10 +43,11 @@ def build_session(
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables and checkpoints.
 
-    This is the folder named by ``spark.checkpoint.dir``; when a session has
-    none, Spark's warehouse folder is used instead.
+    This is the folder named by ``spark.checkpoint.dir``, else the checkpoint
+    folder set on the Spark context; when a session has neither, Spark's
+    warehouse folder is used instead.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
     return root.rstrip("/")

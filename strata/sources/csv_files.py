@@ -27,6 +27,8 @@ READ_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "mode": "FAILFAST",
+    # The header must name the declared columns in their order.
+    "enforceSchema": "false",
     "nullValue": "\u0000",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,6 @@ from strata.session import ensure_checkpoint_dir, scratch_location
 
 
 BUCKETED_LAYERS = ("bronze", "silver", "gold")
-DEFAULT_MAX_BUCKETS = 64
 
 
 def _ddl(spec: TableSpec) -> str:
@@ -40,12 +40,24 @@ class Warehouse:
         self.namespace = namespace
         if buckets is None:
             configured = spark.conf.get("spark.strata.buckets", None)
-            if configured is not None:
-                buckets = int(configured)
-            else:
-                shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-                buckets = min(shuffle, DEFAULT_MAX_BUCKETS)
-        self.buckets = buckets
+            buckets = int(configured) if configured is not None else None
+        recorded = self._recorded_buckets()
+        if None not in (recorded, buckets) and recorded != buckets:
+            raise ValueError(f"{self.root} was created with {recorded} buckets, not {buckets}")
+        self.buckets = recorded if recorded is not None else buckets or 0
+
+    def _recorded_buckets(self) -> int | None:
+        """The bucket count the warehouse was created with; None before its creation.
+
+        Files written with one count must never be read with another, so the
+        count is kept beside the tables and no session setting overrides it.
+        """
+        try:
+            return self.spark.read.schema("buckets int").json(f"{self.root}/layout").first()[0]
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str, buckets: int | None = None) -> "Warehouse":
@@ -55,8 +67,12 @@ class Warehouse:
         return wh
 
     def bucket_columns(self, spec: TableSpec) -> tuple[str, ...]:
-        """The columns a table is bucketed by (empty when it is not bucketed)."""
-        if self.buckets and spec.layer in BUCKETED_LAYERS and spec.load_key:
+        """The columns a table is bucketed by (empty when it is not bucketed).
+
+        Dimensions never are: a lookup that shuffles both sides lets Spark
+        split the partition of a member with very many facts.
+        """
+        if self.buckets and spec.layer in BUCKETED_LAYERS and spec.load_key and not spec.name.startswith("dim_"):
             return spec.load_key
         return ()
 
@@ -74,6 +90,8 @@ class Warehouse:
     def create(self) -> "Warehouse":
         """Create the databases, every table and the three gold views (idempotent)."""
         ensure_checkpoint_dir(self.spark)
+        if self._recorded_buckets() is None:
+            self.spark.range(1).select(F.lit(self.buckets).alias("buckets")).write.json(f"{self.root}/layout")
         for layer in LAYERS:
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} "

@@ -37,6 +37,7 @@ from strata.schemas import (
     GOLD_TABLES,
     LAYER_JOB_NAMES,
     SILVER_TABLES,
+    TableSpec,
 )
 from strata.warehouse.catalog import Warehouse
 from strata.warehouse.control import Clock, append_log, watermark_update
@@ -107,6 +108,47 @@ def _finish(wh: Warehouse, result: LayerResult, clock: Clock, error: Exception |
     return result
 
 
+def bronze_batches(wh: Warehouse, feeds: dict[str, DataFrame], mode: str) -> dict[str, DataFrame]:
+    """Per feed the rows a bronze load writes; raises before any write if one exceeds a declared width.
+
+    Incremental loads look only at rows they append, so a changed old row
+    cannot block new ones.
+    """
+    batches = {}
+    for name in (n for n in FEED_ORDER if n in feeds):
+        spec = BRONZE_TABLES[name]
+        unseen = mode == "incremental"
+        batches[name] = rows_with_unseen_keys(feeds[name], wh.table(spec), spec.load_key) if unseen else feeds[name]
+    problem = first_length_violation_in(
+        {f"bronze.{BRONZE_TABLES[n].name}": (batch, BRONZE_TABLES[n].widths) for n, batch in batches.items()}
+    )
+    if problem:
+        raise LoadRejected(problem)
+    return batches
+
+
+def load_bronze_table(
+    wh: Warehouse, name: str, batch: DataFrame, mode: str, ingested_at: dt.datetime, source_system: str
+) -> TableLoad:
+    """Write one feed's batch to its bronze table with lineage."""
+    spec = BRONZE_TABLES[name]
+    rows = wh.write(spec, stamp_lineage(batch, ingested_at, source_system), overwrite=(mode == "snapshot"))
+    return TableLoad(spec.qualified, rows)
+
+
+def load_silver_table(wh: Warehouse, name: str, mode: str, cleaned_at: dt.datetime) -> TableLoad:
+    """Clean one bronze table into silver; a key that would occur twice leaves the table as it was."""
+    spec = SILVER_TABLES[name]
+    batch = CLEANERS[name](wh.table(BRONZE_TABLES[name]), cleaned_at)
+    if mode == "incremental":
+        batch = rows_with_unseen_keys(batch, wh.table(spec), spec.load_key)
+    if spec.primary_key:
+        problem = first_duplicate_key(batch, spec.primary_key)
+        if problem:
+            raise LoadRejected(f"silver.{spec.name}: {problem}")
+    return TableLoad(spec.qualified, wh.write(spec, batch, overwrite=(mode == "snapshot")))
+
+
 def load_bronze(
     wh: Warehouse,
     feeds: dict[str, DataFrame],
@@ -118,20 +160,9 @@ def load_bronze(
     mode = parse_load_mode(mode)
     result = LayerResult("bronze", mode, start=clock.now())
     try:
-        problem = first_length_violation_in(
-            {f"bronze.{BRONZE_TABLES[n].name}": (feeds[n], BRONZE_TABLES[n].widths) for n in FEED_ORDER}
-        )
-        if problem:
-            raise LoadRejected(problem)
-        for name in FEED_ORDER:
-            spec = BRONZE_TABLES[name]
-            batch = stamp_lineage(feeds[name], clock.now(), source_system)
-            if mode == "snapshot":
-                rows = wh.write(spec, batch, overwrite=True)
-            else:
-                batch = rows_with_unseen_keys(batch, wh.table(spec), spec.load_key)
-                rows = wh.write(spec, batch, overwrite=False)
-            result.loads.append(TableLoad(spec.qualified, rows))
+        batches = bronze_batches(wh, feeds, mode)
+        for name, batch in batches.items():
+            result.loads.append(load_bronze_table(wh, name, batch, mode, clock.now(), source_system))
         watermark_update(wh, "bronze", clock.now(), mode)
     except Exception as exc:  # logged, then re-raised by _finish
         return _finish(wh, result, clock, exc)
@@ -144,23 +175,33 @@ def load_silver(wh: Warehouse, mode: str, clock: Clock) -> LayerResult:
     result = LayerResult("silver", mode, start=clock.now())
     try:
         for name in FEED_ORDER:
-            spec = SILVER_TABLES[name]
-            batch = CLEANERS[name](wh.table(BRONZE_TABLES[name]), clock.now())
-            if mode == "incremental":
-                batch = rows_with_unseen_keys(batch, wh.table(spec), spec.load_key)
-            if spec.primary_key:
-                problem = first_duplicate_key(batch, spec.primary_key)
-                if problem:
-                    raise LoadRejected(f"silver.{spec.name}: {problem}")
-            rows = wh.write(spec, batch, overwrite=(mode == "snapshot"))
-            result.loads.append(TableLoad(spec.qualified, rows))
+            result.loads.append(load_silver_table(wh, name, mode, clock.now()))
     except Exception as exc:
         return _finish(wh, result, clock, exc)
     return _finish(wh, result, clock, None)
 
 
-def _load_gold_table(wh: Warehouse, name: str, members: DataFrame, mode: str) -> TableLoad:
+# The silver table and the dimension that each gold table is made from.
+GOLD_INPUTS = {
+    "dim_customers": ("customers", None),
+    "dim_products": ("products", None),
+    "fact_sales": ("order_items", "dim_products"),
+    "fact_orders": ("orders", "dim_customers"),
+}
+GOLD_ROWS = {
+    "dim_customers": gold.customer_members,
+    "dim_products": gold.product_members,
+    "fact_sales": gold.sales_lines,
+    "fact_orders": gold.order_rows,
+}
+
+
+def load_gold_table(wh: Warehouse, name: str, mode: str) -> TableLoad:
+    """Rebuild or extend one gold table from the silver table and dimension it needs."""
     spec = GOLD_TABLES[name]
+    silver, dimension = GOLD_INPUTS[name]
+    inputs = [SILVER_TABLES[silver]] + ([GOLD_TABLES[dimension]] if dimension else [])
+    members = GOLD_ROWS[name](*[wh.table(i) for i in inputs])
     start_after = 0
     if mode == "incremental":
         target = wh.table(spec)
@@ -177,25 +218,39 @@ def load_gold(wh: Warehouse, mode: str, clock: Clock) -> LayerResult:
     """Dimensions first, then facts keyed by the dimensions just written; log the layer."""
     mode = parse_load_mode(mode)
     result = LayerResult("gold", mode, start=clock.now())
-    silver = {k: wh.table(v) for k, v in SILVER_TABLES.items()}
     try:
         for name in GOLD_ORDER:
-            if name == "dim_customers":
-                members = gold.customer_members(silver["customers"])
-            elif name == "dim_products":
-                members = gold.product_members(silver["products"])
-            elif name == "fact_sales":
-                members = gold.sales_lines(
-                    silver["order_items"], wh.table(GOLD_TABLES["dim_products"])
-                )
-            else:
-                members = gold.order_rows(silver["orders"], wh.table(GOLD_TABLES["dim_customers"]))
-            result.loads.append(_load_gold_table(wh, name, members, mode))
+            result.loads.append(load_gold_table(wh, name, mode))
     except Exception as exc:
         return _finish(wh, result, clock, exc)
     return _finish(wh, result, clock, None)
 
 
+def load_table_from_feeds(
+    wh: Warehouse, spec: TableSpec, feeds: dict[str, DataFrame], clock: Clock, source_system: str
+) -> DataFrame:
+    """Load one table from scratch, and before it only the tables it is made from; returns it.
+
+    Other feeds are not read, so their bad rows cannot stop this table.
+    """
+    if spec.layer == "gold":
+        name = next(n for n, s in GOLD_TABLES.items() if s == spec)
+        silver, dimension = GOLD_INPUTS[name]
+        for needed in (SILVER_TABLES[silver], GOLD_TABLES.get(dimension)):
+            if needed:
+                load_table_from_feeds(wh, needed, feeds, clock, source_system)
+        load_gold_table(wh, name, "snapshot")
+    elif spec.layer == "silver":
+        name = next(n for n, s in SILVER_TABLES.items() if s == spec)
+        load_table_from_feeds(wh, BRONZE_TABLES[name], feeds, clock, source_system)
+        load_silver_table(wh, name, "snapshot", clock.now())
+    else:
+        name = next(n for n, s in BRONZE_TABLES.items() if s == spec)
+        batch = bronze_batches(wh, {name: feeds[name]}, "snapshot")[name]
+        load_bronze_table(wh, name, batch, "snapshot", clock.now(), source_system)
+    return wh.table(spec)
+
+
 @dataclass
 class RunResult:
     mode: str
