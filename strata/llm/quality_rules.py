@@ -21,19 +21,15 @@ SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 3
 
-# A rule's bit is its position.  Add new rules at the end: stored ledgers keep their meaning.
-RULES: dict[str, Column] = {}
-
-
-def _rule(name: str, failed: str) -> None:
-    RULES[name] = F.expr(failed)
-
-
-_rule("few_words", "n_words < 50")
-_rule("repeated_words", "100 * n_repeat_words > 50 * n_words")
-_rule("many_symbols", "100 * n_symbols > 40 * n_words")
-_rule("repeated_lines", "100 * n_dup_lines > 50 * n_lines")
-_rule("odd_word_length", "word_chars < 2 * n_words OR word_chars > 20 * n_words")
+# When a document fails, by rule.  A rule's bit is its position; add new rules at the end, so
+# that stored ledgers keep their meaning.
+RULES = {
+    "few_words": "n_words < 50",
+    "repeated_words": "100 * n_repeat_words > 50 * n_words",
+    "many_symbols": "100 * n_symbols > 40 * n_words",
+    "repeated_lines": "100 * n_dup_lines > 50 * n_lines",
+    "odd_word_length": "word_chars < 2 * n_words OR word_chars > 20 * n_words",
+}
 
 POLICIES = {
     "base": ("few_words", "repeated_words"),
@@ -102,7 +98,7 @@ def rule_ledger(documents: DataFrame, text: str = "text") -> DataFrame:
         starts, lambda s, k: F.least(F.lit(WINDOW), F.coalesce(F.get(starts, k + 1) - s, F.lit(WINDOW)))
     )
     measured = d.select(*counted, "n_words", F.coalesce(_total(covered), F.lit(0)).cast("long").alias("n_repeat_words"))
-    bits = [F.when(failed, F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, failed in enumerate(RULES.values())]
+    bits = [F.when(F.expr(failed), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, failed in enumerate(RULES.values())]
     failed = reduce(lambda a, b: a.bitwiseOR(b), bits)
     # Spark would move a later filter on the ledger below all steps and so repeat them; it can't pass an explode.
     ledger = F.explode_outer(F.array(F.struct(*MEASUREMENTS, failed.alias("failed")))).alias("ledger")
