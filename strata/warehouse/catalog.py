@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,12 +51,11 @@ class Warehouse:
         Files written with one count must never be read with another, so the
         count is kept beside the tables and no session setting overrides it.
         """
-        try:
-            return self.spark.read.schema("buckets int").json(f"{self.root}/layout").first()[0]
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
+        jvm = self.spark.sparkContext._jvm
+        layout = jvm.org.apache.hadoop.fs.Path(f"{self.root}/layout")
+        if not layout.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(layout):
             return None
+        return self.spark.read.schema("buckets int").json(layout.toString()).first()[0]
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str, buckets: int | None = None) -> "Warehouse":
