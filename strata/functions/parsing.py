@@ -44,4 +44,8 @@ def parse_money(c: Column | str) -> Column:
     not fit ten digits (its absolute value reaches 100,000,000).
     """
     text = strip_white(c)
-    return F.when(text.rlike(MONEY_PATTERN), text.try_cast(MONEY))
+    # Casting a huge exponent writes out all its digits; such a value is zero or too large anyway.
+    vast = text.rlike(r"[eE][+-]?0*[1-9]\d{2,}$")
+    zero = text.rlike(r"[eE]-") | ~text.rlike(r"^[^eE]*[1-9]")
+    amount = F.when(~vast, text.try_cast(MONEY)).when(zero, F.lit(0).cast(MONEY))
+    return F.when(text.rlike(MONEY_PATTERN), amount)

@@ -7,6 +7,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from strata.functions.parsing import parse_money
 from strata.operators.lineage import stamp_lineage
 from strata.schemas import BRONZE_TABLES, GOLD_TABLES, SILVER_TABLES
 from strata.session import scratch_location
@@ -71,3 +72,9 @@ def test_load_time_does_not_depend_on_the_process_zone(spark):
             os.environ["TZ"] = before
         time.tzset()
     assert row.ingestion_timestamp == dt.datetime(2024, 1, 1)
+
+
+def test_vast_exponents_are_decided_without_their_digits(spark):
+    texts = ["1e-9999999", "-5E-999999999", "0e9999999", "1e9999999", "1e2", "1e0002", "2.5"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_money("t")).collect()
+    assert [None if r[0] is None else float(r[0]) for r in rows] == [0, 0, 0, None, 100, 100, 2.5]
