@@ -31,7 +31,7 @@ def upsert_rows(target: DataFrame, updates: DataFrame, keys: list[str] | tuple[s
 
 
 def rows_with_unseen_keys(
-    batch: DataFrame, target: DataFrame, keys: list[str] | tuple[str, ...]
+    batch: DataFrame, target: DataFrame, keys: list[str] | tuple[str, ...], may_be_null: bool = True
 ) -> DataFrame:
     """Rows of ``batch`` whose key has no equal in ``target`` (SQL ``NOT EXISTS``).
 
@@ -39,8 +39,12 @@ def rows_with_unseen_keys(
     bypass the join: all NULL keys would otherwise hash to one shuffle
     partition and a feed with many of them would pile onto a single task.
     Repeated batch rows all survive; the target is reduced to its key columns.
+    Where no batch key can be NULL, ``may_be_null=False`` saves the second pass
+    over the batch that finds them.
     """
     keys = list(keys)
+    if not may_be_null:
+        return batch.join(target.select(*keys), on=keys, how="left_anti")
     null_keyed = batch.filter(_any_null(keys))
     keyed = batch.filter(~_any_null(keys))
     existing = target.select(*keys).filter(~_any_null(keys))
@@ -81,15 +85,14 @@ def assign_surrogate_keys(
     broadcast back.  The rank depends only on the rows themselves, never on
     how the input is split, so a recomputed task after a lost executor gets
     the same numbers and no intermediate result has to be materialized.
-    Both uses of the ranked rows share one shuffle, so the input is computed
-    once.
+    The input is read twice, for the bucket sizes and for the rows, so a costly
+    one is best written out first.
     """
     order = [F.col(c).asc_nulls_first() for c in order_by]
     within = Window.partitionBy("_bucket").orderBy(*order)
-    ranked = df.withColumn("_bucket", key_bucket(order_by[0])).withColumn(
-        "_rank", F.row_number().over(within)
-    )
-    sizes = ranked.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    bucketed = df.withColumn("_bucket", key_bucket(order_by[0]))
+    ranked = bucketed.withColumn("_rank", F.row_number().over(within))
+    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     numbered = ranked.join(F.broadcast(offsets), "_bucket")

@@ -98,13 +98,3 @@ def duckdb_checks() -> dict[str, str]:
         if sql:
             checks[name] = sql
     return checks
-
-
-# Queries whose row order is part of the result.
-ORDERED = {
-    "revenue_trend",
-    "revenue_by_category",
-    "orders_by_category",
-    "customer_revenue_table",
-    "run_log_history",
-}

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import dashboard
 from strata.queries import views
-from strata.queries.duckdb_sql import trunc6, with_clean
 
 
 def kpi_total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,76 +46,3 @@ def customer_revenue_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment revenue and orders per customer state."""
     return dashboard.revenue_by_state(views.customer_revenue(spark, data_dir))
-
-
-_DAYS = with_clean(
-    "orders_clean",
-    "payments_clean",
-    extra=f"""ss AS (
-  SELECT CAST(o.order_purchase_timestamp AS DATE) AS order_date,
-         COUNT(DISTINCT o.order_id) AS total_orders,
-         CAST(SUM(p.payment_value) AS DECIMAL(38,2)) AS total_revenue,
-         {trunc6('SUM(p.payment_value)', 'COUNT(p.payment_value)')} AS avg_order_value
-  FROM orders_clean o JOIN payments_clean p ON o.order_id = p.order_id
-  GROUP BY 1)""",
-)
-
-_CATEGORIES = with_clean(
-    "order_items_clean",
-    "products_clean",
-    extra="""pp AS (
-  SELECT pr.product_category_name, COUNT(oi.order_id) AS total_orders,
-         CAST(SUM(oi.price) AS DECIMAL(38,2)) AS total_revenue
-  FROM order_items_clean oi JOIN products_clean pr ON oi.product_id = pr.product_id
-  GROUP BY 1)""",
-)
-
-_CUSTOMERS = with_clean(
-    "customers_clean",
-    "orders_clean",
-    "payments_clean",
-    extra="""cr AS (
-  SELECT c.customer_id, c.customer_city, c.customer_state,
-         COUNT(DISTINCT o.order_id) AS total_orders,
-         CAST(SUM(p.payment_value) AS DECIMAL(38,2)) AS total_revenue
-  FROM customers_clean c
-  JOIN orders_clean o ON c.customer_id = o.customer_id
-  JOIN payments_clean p ON o.order_id = p.order_id
-  GROUP BY 1, 2, 3)""",
-)
-
-KPI_TOTAL_REVENUE_DUCKDB_SQL = _DAYS + """
-SELECT CAST(SUM(total_revenue) AS DECIMAL(38,2)) AS total_revenue FROM ss
-"""
-
-KPI_TOTAL_ORDERS_DUCKDB_SQL = _DAYS + """
-SELECT CAST(COALESCE(SUM(total_orders), 0) AS BIGINT) AS total_orders FROM ss
-"""
-
-KPI_AVG_ORDER_VALUE_DUCKDB_SQL = _DAYS + f"""
-SELECT {trunc6('SUM(total_revenue)', 'SUM(total_orders)')} AS avg_order_value FROM ss
-"""
-
-REVENUE_TREND_DUCKDB_SQL = _DAYS + """
-SELECT order_date, total_revenue FROM ss WHERE order_date IS NOT NULL ORDER BY order_date
-"""
-
-REVENUE_BY_CATEGORY_DUCKDB_SQL = _CATEGORIES + """
-SELECT product_category_name, total_revenue FROM pp
-ORDER BY total_revenue DESC NULLS LAST, product_category_name ASC
-"""
-
-ORDERS_BY_CATEGORY_DUCKDB_SQL = _CATEGORIES + """
-SELECT product_category_name, total_orders FROM pp
-ORDER BY total_orders DESC, product_category_name ASC
-"""
-
-CUSTOMER_REVENUE_TABLE_DUCKDB_SQL = _CUSTOMERS + """
-SELECT * FROM cr ORDER BY total_revenue DESC NULLS LAST, customer_id ASC
-"""
-
-REVENUE_BY_STATE_DUCKDB_SQL = _CUSTOMERS + """
-SELECT customer_state, CAST(SUM(total_revenue) AS DECIMAL(38,2)) AS total_revenue,
-       CAST(SUM(total_orders) AS BIGINT) AS total_orders
-FROM cr GROUP BY 1
-"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.queries.common import RUN_TIME, SOURCE_NAME
-from strata.queries.duckdb_sql import CLEAN, with_clean
+from strata.queries.duckdb_sql import with_clean
 from strata.schemas import BRONZE_TABLES, FEED_ORDER, GOLD_TABLES, RUN_LOG, SILVER_TABLES, WATERMARK
 from strata.sources.feeds import read_feeds, read_run_log, read_watermark
 from strata.warehouse import control
@@ -117,8 +117,7 @@ def reset_control_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # DuckDB statements of what the snapshot tables hold.  Surrogate keys follow
 # the numbering order the loads use: the first four hex digits of the MD5 of
-# the first ordering column, then the ordering columns (natural key; for sales
-# lines order id, product key, price, freight with NULLs first).
+# the natural key, then the natural key.
 _T = "TIMESTAMP '2024-01-01 00:00:00'"
 
 
@@ -143,36 +142,15 @@ SILVER_ORDER_ITEMS_DUCKDB_SQL = _silver_sql("order_items_clean")
 SILVER_PRODUCTS_DUCKDB_SQL = _silver_sql("products_clean")
 SILVER_PAYMENTS_DUCKDB_SQL = _silver_sql("payments_clean")
 
-_DIMS = """dc AS (
-  SELECT ROW_NUMBER() OVER (ORDER BY substr(md5(customer_id), 1, 4), customer_id) AS customer_key,
-         customer_id, customer_city, customer_state
-  FROM customers_clean),
-dp AS (
-  SELECT ROW_NUMBER() OVER (ORDER BY substr(md5(product_id), 1, 4), product_id) AS product_key,
-         product_id, product_category_name, product_weight_g
-  FROM products_clean),
-fs AS (
-  SELECT oi.order_id, dp.product_key, oi.price, oi.freight_value,
-         CAST(oi.price + oi.freight_value AS DECIMAL(11,2)) AS total_amount
-  FROM order_items_clean oi JOIN dp ON oi.product_id = dp.product_id),
-fo AS (
-  SELECT o.order_id, dc.customer_key, o.order_status, o.order_purchase_timestamp,
-         o.order_delivered_customer_date
-  FROM orders_clean o JOIN dc ON o.customer_id = dc.customer_id)"""
-
-_GOLD = with_clean(
-    "customers_clean", "orders_clean", "order_items_clean", "products_clean", extra=_DIMS
-)
-
-DIM_CUSTOMERS_DUCKDB_SQL = _GOLD + "SELECT * FROM dc"
-DIM_PRODUCTS_DUCKDB_SQL = _GOLD + "SELECT * FROM dp"
-FACT_SALES_DUCKDB_SQL = _GOLD + """
-SELECT ROW_NUMBER() OVER (ORDER BY substr(md5(order_id), 1, 4), order_id, product_key,
-                          price NULLS FIRST, freight_value NULLS FIRST) AS sales_key, *
-FROM fs
+DIM_CUSTOMERS_DUCKDB_SQL = with_clean("customers_clean") + """
+SELECT ROW_NUMBER() OVER (ORDER BY substr(md5(customer_id), 1, 4), customer_id) AS customer_key,
+       customer_id, customer_city, customer_state
+FROM customers_clean
 """
-FACT_ORDERS_DUCKDB_SQL = _GOLD + """
-SELECT ROW_NUMBER() OVER (ORDER BY substr(md5(order_id), 1, 4), order_id) AS order_key, * FROM fo
+DIM_PRODUCTS_DUCKDB_SQL = with_clean("products_clean") + """
+SELECT ROW_NUMBER() OVER (ORDER BY substr(md5(product_id), 1, 4), product_id) AS product_key,
+       product_id, product_category_name, product_weight_g
+FROM products_clean
 """
 
 
@@ -189,34 +167,6 @@ LOAD_BRONZE_SNAPSHOT_DUCKDB_SQL = _counts(
 LOAD_SILVER_SNAPSHOT_DUCKDB_SQL = with_clean(*[SILVER_TABLES[f].name for f in FEED_ORDER]) + _counts(
     [(f"silver.{SILVER_TABLES[f].name}", SILVER_TABLES[f].name) for f in FEED_ORDER]
 )
-LOAD_GOLD_SNAPSHOT_DUCKDB_SQL = _GOLD + _counts(
-    [("gold.dim_customers", "dc"), ("gold.dim_products", "dp"), ("gold.fact_sales", "fs"),
-     ("gold.fact_orders", "fo")]
-)
-
-RUN_SNAPSHOT_DUCKDB_SQL = with_clean(
-    *[SILVER_TABLES[f].name for f in FEED_ORDER], extra=_DIMS + """,
-layer_rows AS (
-  SELECT 1 AS n, 'bronze.usp_load_bronze' AS pipeline_name,
-         (SELECT COUNT(*) FROM src_customers) + (SELECT COUNT(*) FROM src_orders)
-         + (SELECT COUNT(*) FROM src_order_items) + (SELECT COUNT(*) FROM src_products)
-         + (SELECT COUNT(*) FROM src_payments) AS rows_processed
-  UNION ALL
-  SELECT 2, 'silver.usp_load_silver',
-         (SELECT COUNT(*) FROM customers_clean) + (SELECT COUNT(*) FROM orders_clean)
-         + (SELECT COUNT(*) FROM order_items_clean) + (SELECT COUNT(*) FROM products_clean)
-         + (SELECT COUNT(*) FROM payments_clean)
-  UNION ALL
-  SELECT 3, 'gold.usp_load_gold',
-         (SELECT COUNT(*) FROM dc) + (SELECT COUNT(*) FROM dp) + (SELECT COUNT(*) FROM fs)
-         + (SELECT COUNT(*) FROM fo))"""
-) + f"""
-SELECT CAST((SELECT COALESCE(MAX(log_id), 0) FROM load_log) + n AS BIGINT) AS log_id,
-       pipeline_name, {_T} AS start_time, {_T} AS end_time,
-       CAST(rows_processed AS BIGINT) AS rows_processed, 'success' AS status,
-       CAST(NULL AS VARCHAR) AS error_message
-FROM layer_rows
-"""
 
 WATERMARK_READ_DUCKDB_SQL = """
 SELECT table_name, last_load_date, load_type FROM load_watermark WHERE table_name = 'bronze'
@@ -253,17 +203,3 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         for s in specs
     ]
     return reduce(DataFrame.unionByName, frames)
-
-
-TABLE_ROW_COUNTS_DUCKDB_SQL = _GOLD.replace("WITH ", "WITH payments_clean AS (" + CLEAN["payments_clean"] + "\n),\n", 1) + (
-    "\nUNION ALL\n".join(
-        [f"SELECT 'bronze' AS layer, 'bronze.{BRONZE_TABLES[f].name}' AS table_name, COUNT(*) AS rows FROM src_{f}"
-         for f in FEED_ORDER]
-        + [f"SELECT 'silver', 'silver.{SILVER_TABLES[f].name}', COUNT(*) FROM {SILVER_TABLES[f].name}"
-           for f in FEED_ORDER]
-        + [f"SELECT 'gold', 'gold.{n}', COUNT(*) FROM {a}"
-           for n, a in (("dim_customers", "dc"), ("dim_products", "dp"), ("fact_sales", "fs"), ("fact_orders", "fo"))]
-        + ["SELECT 'control', 'control.pipeline_watermark', CAST(1 AS BIGINT)",
-           "SELECT 'control', 'control.pipeline_log', CAST(3 AS BIGINT)"]
-    )
-)

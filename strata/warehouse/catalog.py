@@ -10,6 +10,8 @@ one session catalog.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -149,5 +151,19 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.name(spec))
         return int(obs.get.get("rows", 0) or 0)
 
+    @contextmanager
+    def staged(self, df: DataFrame) -> Iterator[DataFrame]:
+        """The rows written once under the root, for steps that read them more than once.
+
+        The written copy survives lost executors; its folder is removed when the block ends.
+        """
+        folder = f"{self.root}/staged-{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+        try:
+            yield self.spark.read.schema(df.schema).parquet(folder)
+        finally:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
     def row_count(self, spec: TableSpec) -> int:
         return self.table(spec).count()

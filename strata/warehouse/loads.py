@@ -205,10 +205,11 @@ def load_gold_table(wh: Warehouse, name: str, mode: str) -> TableLoad:
     start_after = 0
     if mode == "incremental":
         target = wh.table(spec)
-        members = rows_with_unseen_keys(members, target, spec.load_key)
+        members = rows_with_unseen_keys(members, target, spec.load_key, may_be_null=False)
         start_after = int(target.agg(F.max(spec.surrogate_key)).first()[0] or 0)
-    numbered = assign_surrogate_keys(members, spec.surrogate_key, gold.KEY_ORDER[name], start_after)
-    rows = wh.write(spec, numbered, overwrite=(mode == "snapshot"))
+    with wh.staged(members) as batch:
+        numbered = assign_surrogate_keys(batch, spec.surrogate_key, gold.KEY_ORDER[name], start_after)
+        rows = wh.write(spec, numbered, overwrite=(mode == "snapshot"))
     if rows == 0:
         return TableLoad(spec.qualified, 0)
     return TableLoad(spec.qualified, rows, start_after + 1, start_after + rows)
