@@ -5,7 +5,7 @@ Used by the command line (``python -m strata``) and the test suite.
 
 from __future__ import annotations
 
-from strata.queries import approx, dashboard, quality, reports, runlog, views, warehouse
+from strata.queries import approx, dashboard, quality, reports, runlog, shoppers, views, warehouse
 
 QUERIES = {
     # views
@@ -36,6 +36,9 @@ QUERIES = {
     "customer_cohorts": reports.customer_cohorts,
     "seller_delivery_performance": reports.seller_delivery_performance,
     "payment_split_orders": reports.payment_split_orders,
+    "products_bought_together": shoppers.products_bought_together,
+    "customer_value_segments": shoppers.customer_value_segments,
+    "late_rows_by_load": shoppers.late_rows_by_load,
     # data quality
     "feed_profile": quality.feed_profile,
     "null_key_rows": quality.null_key_rows,

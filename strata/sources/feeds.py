@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from strata.schemas import FEED_ORDER, FEEDS, RUN_LOG, WATERMARK, FeedSpec, TableSpec
 
@@ -30,6 +31,15 @@ def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_feed(spark, data_dir, name) for name in FEED_ORDER}
 
 
+def read_later_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The deliveries after the first, per feed, with the day each row was delivered."""
+    later = {}
+    for name in FEED_ORDER:
+        schema = StructType([*FEEDS[name].schema.fields, StructField("delivered_on", DateType())])
+        later[name] = _read(spark, f"{data_dir.rstrip('/')}/later_{name}.parquet", schema.names, schema)
+    return later
+
+
 def _read_control(spark: SparkSession, data_dir: str, file: str, spec: TableSpec) -> DataFrame:
     return _read(spark, f"{data_dir.rstrip('/')}/{file}.parquet", spec.columns, spec.schema)
 
