@@ -10,8 +10,9 @@ a malformed field fails the ingest with the file's name.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.operators.validation import LoadRejected
 from strata.schemas import FEEDS, SOURCE_TABLES
@@ -41,23 +42,22 @@ def read_feed_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
     return spark.read.schema(FEEDS[feed].schema).options(**READ_OPTIONS).csv(path)
 
 
-def validate_feed_csv(df: DataFrame, path: str) -> int:
-    """Parse every field of every line; returns the row count or raises LoadRejected.
+def ingest_feed_files(wh: Warehouse, paths: dict[str, str]) -> dict[str, int]:
+    """Replace the source tables of the given feeds from their files; returns rows per feed.
 
-    The CSV reader parses only the columns a plan needs, so the check hashes
-    all of them: a malformed value anywhere in a line fails it.
+    Each file is parsed once, into a staged copy.  Only when all of them are
+    sound is the first source table replaced.
     """
-    try:
-        row = df.agg(
-            F.count(F.lit(1)).alias("rows"), F.sum(F.hash(*df.columns).cast("long")).alias("h")
-        ).first()
-    except Exception as exc:
-        raise LoadRejected(f"malformed feed file {path}: {str(exc).splitlines()[0]}") from exc
-    return int(row["rows"])
+    with ExitStack() as staged:
+        parsed = {}
+        for feed, path in paths.items():
+            try:
+                parsed[feed] = staged.enter_context(wh.staged(read_feed_csv(wh.spark, path, feed)))
+            except Exception as exc:
+                raise LoadRejected(f"malformed feed file {path}: {str(exc).splitlines()[0]}") from exc
+        return {feed: wh.write(SOURCE_TABLES[feed], rows, overwrite=True) for feed, rows in parsed.items()}
 
 
 def ingest_feed_csv(wh: Warehouse, path: str, feed: str) -> int:
-    """Validate a feed file, then replace the feed's source table with it."""
-    df = read_feed_csv(wh.spark, path, feed)
-    validate_feed_csv(df, path)
-    return wh.write(SOURCE_TABLES[feed], df, overwrite=True)
+    """Replace one feed's source table from its file; returns its rows."""
+    return ingest_feed_files(wh, {feed: path})[feed]
