@@ -22,6 +22,8 @@ NEWLINE = 10
 NEWTON_STEPS = 50
 # Texts are measured in portions of about this size, which bounds a task's memory.
 PORTION_BYTES = 2_000_000
+# Slope and shift of a score that is close to 1 whatever the lines look like.
+EQUALLY_GOOD = (0.0, 10.0)
 
 
 def _byte_class(members: str) -> np.ndarray:
@@ -212,7 +214,8 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 3000) -> LineMo
     """Fit on at most ``sample`` labelled documents of each label, chosen by a hash of their id.
 
     Held-out documents are never among them.  Without documents of both labels
-    the model finds every text equally good.
+    there is nothing to tell texts apart by, and the model scores every text
+    close to 1, so that no filter on the score drops any.
     """
     usable = labels.filter(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     order = F.xxhash64("doc_id")
@@ -221,5 +224,5 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 3000) -> LineMo
     rows = documents.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(picked), "doc_id")
     known = rows.toPandas()
     if known.quality.nunique() < 2:
-        return LineModel(np.zeros(3 * N_MEASURES + 1), 0.0)
+        return LineModel(np.zeros(3 * N_MEASURES + 1), 0.0, EQUALLY_GOOD)
     return fit_line_model(known.text.tolist(), known.quality.to_numpy(float))

@@ -8,6 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from strata.llm import licenses, line_crf, main_text, mixing, packing, quality_rules, simhash, token_lengths
 from strata.llm.components import connected_components
 from strata.llm.tokens import tokenizer_path
@@ -190,3 +191,10 @@ def test_main_text(spark):
 def test_learning_leaves_out_held_out_documents(spark):
     ids = spark.range(200).select(line_crf.held_out(F.col("id")).alias("out"))
     assert 20 < ids.filter("out").count() < 80
+
+
+@pytest.mark.parametrize("labelled", [[], [(i, 0) for i in range(11)], [(i, 1) for i in range(11)]])
+def test_without_both_labels_no_document_is_dropped(spark, documents, tmp_path, labelled):
+    spark.createDataFrame(labelled, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.drop_low_quality(spark, documents, str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(len(TEXTS)))
