@@ -1,9 +1,10 @@
 """Finding licence statements with ordered signature rules.
 
-A rule is a pattern over a text's words, a label, a priority and a keyword.  A
-rule only runs on texts that hold its keyword as a word, so most texts run none.  Where detections overlap, one that lies inside another of the same
-or a higher priority is dropped: "gnu lesser general public license version 3"
-is one LGPL statement, not also a GPL one.
+A rule is a pattern over a text's words, a label, a priority and a keyword: a
+word or the beginning of one that every match holds.  A rule only runs on texts
+with its keyword, so most texts run none.  Where detections overlap, one that
+lies inside another of the same or a higher priority is dropped: "gnu lesser
+general public license version 3" is one LGPL statement, not also a GPL one.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in
 lower case.  A NULL or empty text has no words and no detection.
@@ -21,17 +22,21 @@ from pyspark.sql import functions as F
 # Phrases whose every occurrence counts, and their labels.
 BASE_PHRASES = {b"mit license": "mit", b"apache license": "apache", b"general public license": "gpl"}
 
-# Label, keyword, the licence's name in words, and its short form.  Names and short forms are patterns.
+# Label, a word that the name always holds, the licence's name in words, and its short form.
+# Names and short forms are patterns; a short form begins with plain letters.
 LICENSES = """
 agpl | affero | gnu affero general public license | agpl
+agpl | affero | affero gpl | affero gpl
 lgpl | lesser | gnu lesser general public license | lgpl
 lgpl | library | gnu library general public license | lgpl
+lgpl | lesser | lesser gpl | lesser gpl
+lgpl | library | library gpl | library gpl
 gfdl | documentation | gnu free documentation license | gfdl
-gpl | gnu | gnu general public license | gpl
+gpl | general | gnu general public license | gpl
 apache | apache | apache( software)? license | apache
 mit | mit | mit license | mit
 mit-0 | attribution | mit no attribution license | mit 0
-bsd | clause | (new|modified|revised|simplified) bsd license | bsd [0234] clause
+bsd | bsd | (new|modified|revised|simplified) bsd license | bsd [0234] clause
 bsd | bsd | bsd license | bsd
 isc | isc | isc license | isc
 mpl | mozilla | mozilla public license | mpl
@@ -53,7 +58,7 @@ cc-by-sa | sharealike | creative commons attribution sharealike | cc by sa
 cc-by-nc | noncommercial | creative commons attribution noncommercial | cc by nc
 cc-by-nd | creative | creative commons attribution noderiv\\w* | cc by nd
 cc-by | commons | creative commons attribution | cc by
-cc0 | cc0 | creative commons (zero|cc0) | cc0
+cc0 | creative | creative commons (zero|cc0) | cc0
 odbl | database | open (data commons open )?database license | odbl
 ofl | font | sil open font license | ofl
 python | python | python software foundation license | psf
@@ -77,25 +82,34 @@ vim | vim | vim license | vim
 x11 | x11 | x11 license | x11
 tcl | tcl | tcl tk license | tcl
 json | json | json license | json
-beerware | beer | beer ?ware license | beerware
+beerware | license | beer ?ware license | beerware
 openrail | openrail | (bigscience )?openrail( m)? license | openrail
 llama | llama | llama \\d( \\d)? community license( agreement)? | llama
 """.strip()
 
-VERSION = r"( agreement)?( v\d+| version \d+| \d+)?( \d+)?( or( \(at your option\))? (any )?later( version)?)?"
+# A release number, also glued to what it follows: "gplv3", "gpl 3", "gpl version 3".
+RELEASE = r"( ?v ?\d+| version \d+| ?\d+)( \d+)?"
+VERSION = r"( agreement)?({release})?( \d+)?( or( \(at your option\))? (any )?later( version)?)?".format(release=RELEASE)
 # How a licence is named, from the clearest statement to the barest mention.
 WORDINGS = [
-    (5, 0.99, r"spdx license identifier {short}( v?\d+)?( \d+)?( only| or later)?"),
-    (4, 0.95, r"(licensed|released|distributed|available|published|provided) under( the)?( terms of( the)?)? ({name}|{short}( license)?){version}"),
+    (5, 0.99, r"spdx license identifier {short}({release})?( only| or later)?"),
+    (4, 0.95, r"(licensed|released|distributed|available|published|provided) under( the)?( terms of( the)?)? ({name}|(gnu )?{short}( license)?){version}"),
     (3, 0.9, r"{name}{version}"),
-    (2, 0.8, r"{short} (v\d+|\d+)( \d+)?( license)?"),
-    (1, 0.7, r"{short} licen[cs]ed?"),
+    (2, 0.8, r"{bare}( licen[cs]ed?)?"),
+    (1, 0.7, r"(gnu )?{short}({release})? licen[cs]ed?"),
 ]
+# A bare mention needs a number or "gnu".  Where the short form is also a product's
+# name, as in "apache2" or "php version 8", only a separate number counts.
+BARE_ABBREVIATION = r"((gnu )?{short}{release}|gnu {short})"
+BARE_PRODUCT = r"{short} (v\d+|\d+)( \d+)?"
 
 
 @dataclass(frozen=True)
 class Rule:
-    """One signature; rules of a higher priority win over what they contain."""
+    """One signature; rules of a higher priority win over what they contain.
+
+    ``keyword`` begins with a space, and ends with one if it is a whole word.
+    """
 
     label: str
     keyword: bytes
@@ -109,9 +123,11 @@ def signature_rules() -> list[Rule]:
     rules = []
     for line in LICENSES.splitlines():
         label, keyword, name, short = (part.strip() for part in line.split(" | "))
+        begins = short.split()[0]
+        bare = (BARE_PRODUCT if begins in re.findall(r"\w+", name) else BARE_ABBREVIATION).format(short=short, release=RELEASE)
         for priority, confidence, wording in WORDINGS:
-            pattern = wording.format(name=name, short=short, version=VERSION)
-            key = keyword if priority == 3 else "license" if priority == 5 else "under" if priority == 4 else short.split()[0]
+            pattern = wording.format(name=name, short=short, version=VERSION, release=RELEASE, bare=bare)
+            key = {5: " spdx ", 4: " under ", 3: f" {keyword} "}.get(priority, f" {begins}")
             rules.append(Rule(label, key.encode(), priority, confidence, re.compile(f"(?<= )(?:{pattern})(?= )".encode())))
     texts = {
         "mit": "permission is hereby granted free of charge to any person obtaining a copy",
@@ -122,7 +138,7 @@ def signature_rules() -> list[Rule]:
         "proprietary": "all rights reserved",
     }
     for label, text in texts.items():
-        rules.append(Rule(label, text.split()[2].encode(), 3, 0.9, re.compile(f"(?<= ){text}(?= )".encode())))
+        rules.append(Rule(label, f" {text.split()[2]} ".encode(), 3, 0.9, re.compile(f"(?<= ){text}(?= )".encode())))
     return sorted(rules, key=lambda rule: -rule.priority)
 
 
@@ -134,10 +150,10 @@ WORD_BYTES = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
 def detections(words: list[bytes]) -> list[tuple[int, int, Rule]]:
     """Surviving detections (begin, end, rule); positions are in the words joined and enclosed by spaces."""
-    present = KEYWORDS.intersection(words)
-    joined = b" " + b" ".join(words) + b" " if present else b""
+    joined = b" " + b" ".join(words) + b" "
+    present = {keyword for keyword in KEYWORDS if keyword in joined}
     kept: list[tuple[int, int, Rule]] = []
-    for rule in RULES if present else []:
+    for rule in RULES:
         if rule.keyword not in present:
             continue
         for match in rule.pattern.finditer(joined):

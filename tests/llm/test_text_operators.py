@@ -112,6 +112,26 @@ def test_license_places_and_labels():
     assert rules == ["lgpl"]
 
 
+@pytest.mark.parametrize(
+    "statement, label",
+    [
+        ("SPDX-License-Identifier: GPLv2", "gpl"),
+        ("licensed under GPLv3", "gpl"),
+        ("licensed under Apache2", "apache"),
+        ("released under the GNU GPL", "gpl"),
+        ("Creative Commons Zero", "cc0"),
+        ("a Beerware license", "beerware"),
+        ("LGPLv2.1", "lgpl"),
+        ("GNU GPL version 3", "gpl"),
+        ("GNU Lesser GPL version 3", "lgpl"),
+        ("AGPLv3 licensed", "agpl"),
+        ("the apache2 server runs php8", ""),
+    ],
+)
+def test_license_wordings(statement, label):
+    assert licenses.scan(f"This is {statement}, as said.".encode())[5] == label
+
+
 def test_line_model_separates_made_up_junk():
     # Made-up clean and junk texts.
     rng = np.random.default_rng(1)
