@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from strata.llm import licenses, line_crf, main_text, mixing, packing, quality_rules, simhash, token_lengths
+from strata.llm import dom, licenses, line_crf, main_text, mixing, packing, quality_rules, simhash, token_lengths
 from strata.llm.components import connected_components
 from strata.llm.tokens import tokenizer_path
 
@@ -208,6 +208,23 @@ def test_main_text(spark):
     assert rows[1].n_chars == len(rows[1].text) and (rows[2].text, rows[3].n_chars) == ("", 0)
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        # Made-up pages with surplus or missing quotes.
+        '<p class="x"">First</p><p class="x"">Second</p>',
+        '<p class="x"">First</p><p>Second</p>',
+        "<p it's>First</p><p>Second</p>",
+        '<p title=5">First</p><p title="a > b">Second</p>',
+        '<p class="x>First</p><p>Second</p>',
+        '<p title=/s?q=">First</p><p class = \'x\'>Second</p>',
+        '<script src="x"">"</script><p>First</p><p>Second</p>',
+    ],
+)
+def test_a_stray_quote_costs_no_text(page):
+    assert [node.text for node in dom.parse(page) if node.text] == ["First", "Second"]
+
+
 def test_learning_leaves_out_held_out_documents(spark):
     ids = spark.range(200).select(line_crf.held_out(F.col("id")).alias("out"))
     assert 20 < ids.filter("out").count() < 80
