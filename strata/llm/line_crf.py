@@ -60,7 +60,7 @@ def _measure(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndar
     """Features per line (with both neighbours'), bytes per line, and each text's first line.
 
     Shares of byte classes, line length, mean word length, the share of words
-    equal to the word before, and whether the line occurred earlier in the text.
+    equal to the word before in the same text, and whether the line occurred earlier in the text.
     """
     joined = b"\n".join((t or b"") for t in texts) + b"\n"
     data = np.frombuffer(joined, np.uint8)
@@ -81,12 +81,15 @@ def _measure(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndar
     word_starts = np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]]))
     words = np.bincount(np.searchsorted(ends, word_starts), minlength=len(starts))
     measures[:, len(CLASSES) + 1] = (lengths * (1 - measures[:, len(CLASSES) - 1])) / np.maximum(words, 1) / 10
-    # A word is compared with the one before by length and byte sum weighted by position.
-    weighted = np.concatenate([[0], np.cumsum(data.astype(np.int64) * (np.arange(len(data)) % 8191 + 1))])
+    # A word is compared with the one before in its text by length and byte sum weighted by position.
+    # The sums may wrap around; differences between them stay exact.
+    weighted = np.concatenate([[0], np.cumsum(data.astype(np.int64) * np.arange(1, len(data) + 1))])
     plain = np.concatenate([[0], np.cumsum(data, dtype=np.int64)])
     length, total = word_ends - word_starts, plain[word_ends] - plain[word_starts]
-    moment = (weighted[word_ends] - weighted[word_starts]) - total * (word_starts % 8191)
+    moment = (weighted[word_ends] - weighted[word_starts]) - total * word_starts
     again = (length[1:] == length[:-1]) & (total[1:] == total[:-1]) & (moment[1:] == moment[:-1])
+    word_text = np.searchsorted(text_ends, word_starts)
+    again &= word_text[1:] == word_text[:-1]
     repeats = np.bincount(np.searchsorted(ends, word_starts[1:][again]), minlength=len(starts))
     measures[:, len(CLASSES) + 2] = repeats / np.maximum(words, 1)
 

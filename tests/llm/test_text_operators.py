@@ -145,6 +145,16 @@ def test_line_model_separates_made_up_junk():
     assert ((means[:60] > 0.5) == (good[100:] > 0.5)).all() and np.isfinite(means).all()
 
 
+def test_line_measurements_do_not_depend_on_the_batch():
+    texts = [b"one", b"one", None, b"one one\ntwo", b"two", b"longword longword " * 1000, b"longword"]
+    together, _, first = line_crf.line_measurements(texts)
+    apart = [line_crf.line_measurements([text])[0] for text in texts]
+    assert [len(a) for a in apart] == np.diff([*first, len(together)]).tolist()
+    assert np.allclose(together, np.vstack(apart), rtol=0, atol=1e-12)
+    repeats = len(line_crf.CLASSES) + 2
+    assert together[first, repeats].tolist() == [0, 0, 0, 0.5, 0, 1999 / 2000, 0]
+
+
 def test_line_marginals_equal_enumeration():
     evidence, agreement = np.array([0.7, -1.2, 0.4, 2.0]), 0.6
     weight = {}
