@@ -6,9 +6,10 @@ chi-square distribution.  So vectors are looked up in order of their projected
 distance and verified with the original vectors until the test says that any
 vector still as close as the k-th found would almost surely have come by.
 
-A first kd-tree, fitted on a bounded sample, deals all vectors out to cells;
-inside a cell a task builds its own tree.  A query searches its own cell, then
-every cell that the test cannot rule out.
+A first kd-tree, fitted on a bounded sample, deals all vectors out to cells.  A
+query searches its own cell, then every cell that the test cannot rule out.  A
+task holds one part of a cell, for which it builds a tree of its own, and one
+block of the queries that search there; both are of bounded size.
 
 Vectors that are NULL, zero or hold a NULL, NaN or infinite component take no
 part.  Fewer than k candidates give fewer rows; an empty table gives none.
@@ -30,6 +31,8 @@ DIMENSIONS = 8
 CONFIDENCE = 0.97
 SAMPLE = 20_000
 CELL_ROWS = 8_000
+# Queries that search a part of a cell at once.
+BLOCK_ROWS = 8_000
 LEAF_ROWS = 32
 LEAVES_AT_ONCE = 8
 
@@ -92,6 +95,33 @@ class Cells:
         return cell
 
 
+def in_bounded_groups(
+    index: DataFrame, queries: DataFrame, part_rows: int = CELL_ROWS, block_rows: int = BLOCK_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """``index`` and ``queries`` with the columns cell, part and block, by which each query meets each vector of its ``cells`` once.
+
+    Hashes of the rows deal a cell's vectors out to parts and its queries to
+    blocks, of about ``part_rows`` and ``block_rows`` at most.  Every part is
+    repeated for every block of its cell and the other way round.
+    """
+    parts = index.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / part_rows).alias("parts"))
+    blocks = queries.select(F.explode("cells").alias("cell")).groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks"))
+    # One row per cell, so at most as many as the sample has.
+    sizes = F.broadcast(stage(parts.join(blocks, "cell"), "cell-sizes"))
+    left = (
+        index.join(sizes, "cell")
+        .withColumn("part", F.pmod(F.xxhash64("vec_id", "embedding"), "parts"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    )
+    right = (
+        queries.withColumn("cell", F.explode("cells"))
+        .join(sizes, "cell")
+        .withColumn("block", F.pmod(F.xxhash64("query_id", "embedding"), "blocks"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    )
+    return left.drop("parts", "blocks"), right.drop("parts", "blocks", "cells")
+
+
 def search_cell(vectors: np.ndarray, ids: np.ndarray, queries: pd.DataFrame, directions: np.ndarray, k: int) -> pd.DataFrame:
     """The k nearest of a cell's vectors for each query, its own id left out.
 
@@ -168,17 +198,22 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, seed:
         return search_cell(np.array(rows.embedding.tolist(), float), rows.vec_id.to_numpy(), queries, cells.directions, k)
 
     def searched(queries: DataFrame) -> DataFrame:
-        pairs = index.groupBy("cell").cogroup(queries.groupBy("cell"))
-        return pairs.applyInPandas(search, "query_id long, vec_id long, score double")
+        group = ["cell", "part", "block"]
+        left, right = in_bounded_groups(index, queries)
+        return left.groupBy(*group).cogroup(right.groupBy(*group)).applyInPandas(search, "query_id long, vec_id long, score double")
+
+    def nearest(found: DataFrame) -> DataFrame:
+        by_distance = Window.partitionBy("query_id").orderBy("score", "vec_id")
+        return found.withColumn("rank", F.row_number().over(by_distance)).filter(F.col("rank") <= k)
 
-    nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
     queries = valid.filter(is_query).select(F.col("vec_id").alias("query_id"), "embedding", own_cell("embedding").alias("cell"))
-    first = stage(searched(queries.withColumn("bound", F.lit(float("inf")))), "first-cells")
+    own = queries.select("query_id", "embedding", F.array("cell").alias("cells"), F.lit(float("inf")).alias("bound"))
+    first = stage(nearest(searched(own)).drop("rank"), "first-cells")
     bounds = first.groupBy("query_id").agg(F.when(F.count("score") >= k, F.max("score")).alias("bound"))
-    onward = (
+    onward = stage(
         queries.join(bounds, "query_id", "left")
         .withColumn("bound", F.coalesce("bound", F.lit(float("inf"))))
-        .withColumn("cell", F.explode(open_cells("embedding", "cell", "bound")))
+        .select("query_id", "embedding", open_cells("embedding", "cell", "bound").alias("cells"), "bound"),
+        "onward",
     )
-    found = first.unionByName(searched(onward)).withColumn("rank", F.row_number().over(nearest))
-    return found.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return nearest(first.unionByName(searched(onward))).select("query_id", "rank", "vec_id", "score")

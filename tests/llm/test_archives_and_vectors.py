@@ -52,3 +52,21 @@ def test_neighbours_match_brute_force(spark):
     assert hits >= 54
     assert [found[0][k][0] for k in range(1, 11)] == list(range(40, 50))
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_groups_of_vectors_and_queries_are_bounded(spark):
+    # Cell 0 holds most vectors, and every query opens it; nobody opens cell 2.
+    index = spark.range(1000).selectExpr("id AS vec_id", "array(float(id)) AS embedding", "IF(id < 900, 0L, 1L + id % 2) AS cell")
+    queries = spark.range(500).selectExpr("id AS query_id", "array(float(id)) AS embedding", "IF(id < 20, array(0L, 1L), array(0L)) AS cells")
+    left, right = neighbours.in_bounded_groups(index, queries, part_rows=100, block_rows=100)
+    group = ["cell", "part", "block"]
+    for side in (left, right):
+        assert max(r["count"] for r in side.groupBy(*group).count().collect()) < 150
+    met = left.drop("embedding").join(right.drop("embedding"), group).select("query_id", "vec_id")
+    assert met.count() == met.distinct().count() == 500 * 900 + 20 * 50
+
+
+def test_neighbours_from_many_small_parts(spark, monkeypatch):
+    deal = neighbours.in_bounded_groups
+    monkeypatch.setattr(neighbours, "in_bounded_groups", lambda index, queries: deal(index, queries, 40, 3))
+    test_neighbours_match_brute_force(spark)
