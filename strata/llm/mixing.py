@@ -4,7 +4,8 @@ Each source gets a word budget by weight.  A budget covers its source a whole
 number of times plus a remainder; the remainder is filled by choosing how many
 documents of each exact length to take, so that their lengths sum to it.  Only
 the histogram of lengths is needed for that choice, one source at a time.
-Which documents of a length are taken follows from a seeded hash of their id.
+Which documents of a length are taken follows from a seeded hash of their id,
+or of their text if they have none.
 
 Size is the number of words split at ASCII white space; a NULL text has size 0.
 A NULL source is a source of its own and comes last.  Repeated rows are taken
@@ -102,9 +103,14 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most
     the mix, at most ``most_repeats`` times.  The choice depends on the rows
     and ``seed`` only, so reruns agree.
     """
-    sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    order = F.xxhash64(F.lit(seed), "doc_id")
-    ranked = rank_within(sized.withColumn("turn", order), ["source", "size"], ["turn", "doc_id"])
+    return _planned(documents, weights, most_repeats, seed).select("doc_id", "size", "source_size", "target", "taken", "repeats")
+
+
+def _planned(documents: DataFrame, weights: Sequence[float], most_repeats: int, seed: int, *carried: str) -> DataFrame:
+    """The plan of ``mix_sources`` with the columns ``carried`` of each row."""
+    turn = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), "text")).otherwise(F.xxhash64(F.lit(seed), "doc_id"))
+    sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), turn.alias("turn"), *carried)
+    ranked = rank_within(sized, ["source", "size"], ["turn", "doc_id", *carried])
     histogram = stage(ranked.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "lengths")
     totals = histogram.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
     targets = stage(source_targets(totals, weights, most_repeats), "targets")
@@ -126,18 +132,19 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most
     same = ranked.source.eqNullSafe(chosen.source) & (ranked["size"] == chosen["size"])
     repeats = F.col("whole") + (F.col("rank") < F.col("picked")).cast("long")
     return ranked.join(chosen, same).select(
-        "doc_id", ranked["size"], "source_size", "target", (ranked["size"] * repeats).alias("taken"), repeats.alias("repeats")
+        "doc_id", ranked["size"], "source_size", "target", (ranked["size"] * repeats).alias("taken"), repeats.alias("repeats"), *carried
     )
 
 
 def mixed_documents(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repeats: int = 3, seed: int = 7) -> DataFrame:
     """The rows of ``documents`` as often as the mix takes them; documents it leaves out are gone.
 
-    Documents without a word carry no weight in the mix and are left out, as
-    are rows without a doc_id, which the mix cannot name.
+    Documents without a word carry no weight in the mix and are left out.  Every
+    other row counts for itself, whether its doc_id is repeated or missing.
     """
-    plan = mix_sources(documents.dropDuplicates(["doc_id"]), weights, most_repeats, seed)
-    times = plan.filter("taken > 0").select("doc_id", "repeats")
-    repeated = documents.dropDuplicates(["doc_id"]).join(times, "doc_id")
-    copies = F.explode(F.sequence(F.lit(1), F.col("repeats").cast("int")))
-    return repeated.withColumn("_copy", copies).select(*documents.columns)
+    # Rows are told apart by a number of their own, which has to be written to stay the same.
+    numbered = stage(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    plan = _planned(numbered, weights, most_repeats, seed, "_row")
+    times = plan.filter("taken > 0").select("_row", F.col("repeats").cast("int").alias("_times"))
+    copies = F.explode(F.sequence(F.lit(1), F.col("_times")))
+    return numbered.join(times, "_row").withColumn("_copy", copies).select(*documents.columns)

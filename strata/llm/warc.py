@@ -170,6 +170,9 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
 
 
 def archive_round_trip(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """Write ``pages`` to archives in the shared folder and list the records read back from them."""
+    """Write ``pages`` to archives in the shared folder and list the records read back from them.
+
+    Pages without a page_id are left out: a record is named by it, and revisits refer to that name.
+    """
     folder = f"{scratch_location(pages.sparkSession, 'warc')}"
     return read_archives(write_archives(pages.filter("page_id IS NOT NULL"), folder, least_bytes), folder)

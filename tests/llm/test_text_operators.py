@@ -176,6 +176,20 @@ def test_mix_meets_targets(documents):
     assert mixing.mix_sources(documents.limit(0)).count() == 0
 
 
+def test_mix_keeps_documents_without_an_id(spark):
+    rows = [(None if i % 2 else i // 4, f"text {i} " + "word " * (i % 5), "ab"[i % 3 == 0]) for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    planned = Counter()
+    for r in mixing.mix_sources(table).collect():
+        planned[r.doc_id] += r.repeats
+    mixed = mixing.mixed_documents(table)
+    found = mixed.collect()
+    assert mixed.columns == table.columns and planned[None] > 0
+    assert Counter(r.doc_id for r in found) == +planned
+    assert {tuple(r) for r in found} <= set(rows)
+    assert sorted(r.text for r in found) == sorted(r.text for r in mixing.mixed_documents(table.repartition(3)).collect())
+
+
 def test_budget_is_met_exactly():
     lengths, counts = [3, 7, 11, 50], [9, 9, 9, 9]
     taken = mixing.fit_budget(lengths, counts, 301)
