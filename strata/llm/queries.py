@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import licenses, line_crf, main_text, mixing, neighbours, packing, quality_rules, simhash, token_lengths, warc
+from strata.llm import decontamination, licenses, line_crf, main_text, mixing, neighbours, packing, quality_rules, simhash, token_lengths, warc
 from strata.llm.tokens import tokenizer_path
 
 SHINGLE_WORDS = 4
@@ -85,3 +85,17 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     return neighbours.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document belong to passages of benchmark items, and to which."""
+    found = decontamination.contaminated_words(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    counted = found.withColumn("n_hit", decontamination.words_covered(F.col("spans")))
+    return counted.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
