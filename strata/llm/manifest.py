@@ -98,7 +98,9 @@ def fold(leaf: str, steps: Sequence[str]) -> str:
 def _subtrees(nodes: DataFrame, height: int) -> DataFrame:
     """One stored subtree per (tree, block) of ``nodes`` (tree, rank, digest), with its root."""
     sizes = nodes.groupBy("tree").agg(F.count(F.lit(1)).alias("n"))
-    blocks = nodes.withColumn("block", F.shiftright("rank", height)).join(sizes, "tree")
+    blocks = nodes.withColumn("block", F.shiftright("rank", height)).join(stage(sizes, "tree-sizes"), "tree")
+    # Without this, the join's partitioning by tree would also serve the grouping, one task for a whole tree.
+    blocks = blocks.repartition("tree", "block")
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         first = rows.iloc[0]
