@@ -97,10 +97,12 @@ def contaminated_words(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         .agg(F.collect_set("candidate").alias("candidates"))
     )
     same_row = F.col("t.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.col("t.text_hash") == F.col("c.text_hash"))
+    # The join moves texts, which take less room than their words.
     checked = (
-        texts.alias("t")
+        documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+        .alias("t")
         .join(stage(candidates, "candidates").alias("c"), same_row, "left")
-        .select("t.doc_id", "t.text_hash", "words", F.coalesce("candidates", F.array()).alias("candidates"))
+        .select("t.doc_id", "t.text_hash", word_array(F.col("text")).alias("words"), F.coalesce("candidates", F.array()).alias("candidates"))
     )
     exact = F.filter("candidates", lambda c: F.slice(F.col("words"), c["start"] + 1, c["length"]) == c["window"])
     verified = checked.select("doc_id", "text_hash", F.size("words").cast("long").alias("n_words"), F.sort_array(exact).alias("exact"))
