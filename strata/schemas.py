@@ -6,7 +6,7 @@ read these specs instead of repeating column lists.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import (
     DataType,
@@ -216,6 +216,15 @@ def _bronze(feed: FeedSpec) -> TableSpec:
 SOURCE_TABLES = {name: _source(f) for name, f in FEEDS.items()}
 BRONZE_TABLES = {name: _bronze(f) for name, f in FEEDS.items()}
 
+# Declared text widths; a column has the same one in every layer.
+TEXT_WIDTHS = {column: width for feed in FEEDS.values() for column, width in feed.widths.items()}
+
+
+def _with_widths(tables: dict[str, TableSpec]) -> dict[str, TableSpec]:
+    texts = {name: [f.name for f in t.schema.fields if f.dataType == STR] for name, t in tables.items()}
+    return {name: replace(t, widths={c: TEXT_WIDTHS[c] for c in texts[name]}) for name, t in tables.items()}
+
+
 SILVER_TABLES = {
     "customers": TableSpec(
         "silver",
@@ -348,6 +357,7 @@ GOLD_TABLES = {
         surrogate_key="order_key",
     ),
 }
+SILVER_TABLES, GOLD_TABLES = _with_widths(SILVER_TABLES), _with_widths(GOLD_TABLES)
 GOLD_ORDER = ("dim_customers", "dim_products", "fact_sales", "fact_orders")
 
 WATERMARK = TableSpec(

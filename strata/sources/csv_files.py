@@ -46,7 +46,7 @@ def ingest_feed_files(wh: Warehouse, paths: dict[str, str]) -> dict[str, int]:
     """Replace the source tables of the given feeds from their files; returns rows per feed.
 
     Each file is parsed once, into a staged copy.  Only when all of them are
-    sound is the first source table replaced.
+    sound are the source tables replaced, together.
     """
     with ExitStack() as staged:
         parsed = {}
@@ -55,7 +55,8 @@ def ingest_feed_files(wh: Warehouse, paths: dict[str, str]) -> dict[str, int]:
                 parsed[feed] = staged.enter_context(wh.staged(read_feed_csv(wh.spark, path, feed)))
             except Exception as exc:
                 raise LoadRejected(f"malformed feed file {path}: {str(exc).splitlines()[0]}") from exc
-        return {feed: wh.write(SOURCE_TABLES[feed], rows, overwrite=True) for feed, rows in parsed.items()}
+        with wh.changes() as changes:
+            return {feed: changes.write(SOURCE_TABLES[feed], rows, overwrite=True) for feed, rows in parsed.items()}
 
 
 def ingest_feed_csv(wh: Warehouse, path: str, feed: str) -> int:

@@ -4,12 +4,10 @@ Arriving rows are files dropped into a folder per feed (Parquet by default),
 read with the feed's declared schema.  Progress lives in a checkpoint folder,
 so a stopped job restarts where it left off.
 
-* Landing and line cleaning write with Spark's file sink, which commits each
-  micro-batch to a log in the table folder: a replayed batch never doubles
-  rows and readers (catalog tables included) see only committed files.  A
-  table filled this way must be written by its stream only, and must not be
-  bucketed (open the warehouse with ``buckets=0``): the file sink writes
-  plain files.
+* Landing and line cleaning add each micro-batch to its table as one stored
+  load, and the warehouse remembers the last batch of each stream: a replayed
+  batch never doubles rows, and readers see whole batches only.  Batch loads may
+  write the same tables.
 * The daily sales job unions clean orders and clean payments into one stream
   and, per micro-batch, stores the new rows (replays overwrite the same
   batch folder), finds the purchase days the batch touches (new orders'
@@ -27,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.plans import views
 from strata.plans.silver import clean_order_items, clean_orders, clean_payments
-from strata.schemas import BRONZE_TABLES, FEEDS, SILVER_TABLES, struct
+from strata.schemas import BRONZE_TABLES, FEEDS, SILVER_TABLES, TableSpec, struct
 from strata.schemas import DATE_TYPE, LONG, MEAN_MONEY, SUM_MONEY
 from strata.warehouse.catalog import Warehouse
 
@@ -39,19 +37,13 @@ def _arrivals(spark: SparkSession, feed: str, path: str, fmt: str, files_per_bat
     return reader.load(path)
 
 
-def _require_unbucketed(wh: Warehouse, spec) -> None:
-    if wh.bucket_columns(spec):
-        raise ValueError(f"{spec.qualified} is bucketed; stream into a warehouse opened with buckets=0")
+def _start(wh: Warehouse, spec: TableSpec, df: DataFrame, name: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    def add(batch: DataFrame, number: int) -> None:
+        with wh.changes() as changes:
+            changes.once(checkpoint, number)
+            changes.write(spec, batch, overwrite=False)
 
-
-def _start(df: DataFrame, name: str, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = (
-        df.writeStream.queryName(name)
-        .format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    writer = df.writeStream.queryName(name).foreachBatch(add).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -72,12 +64,11 @@ def land_feed_stream(
     the query processes what has arrived and stops; otherwise it polls.
     """
     spec = BRONZE_TABLES[feed]
-    _require_unbucketed(wh, spec)
     rows = _arrivals(wh.spark, feed, arrivals, fmt, files_per_batch)
     stamped = rows.withColumns(
         {"ingestion_timestamp": F.localtimestamp(), "source_system": F.lit(source_system)}
     )
-    return _start(wh.conform(spec, stamped), f"land_{feed}", wh.path(spec), checkpoint, available_now)
+    return _start(wh, spec, stamped, f"land_{feed}", checkpoint, available_now)
 
 
 def clean_lines_stream(
@@ -90,10 +81,9 @@ def clean_lines_stream(
 ) -> StreamingQuery:
     """Clean arriving order lines as the batch load does and append them to silver."""
     spec = SILVER_TABLES["order_items"]
-    _require_unbucketed(wh, spec)
     rows = _arrivals(wh.spark, "order_items", arrivals, fmt, files_per_batch)
     clean = clean_order_items(rows, cleaned_at=None)
-    return _start(wh.conform(spec, clean), "clean_lines", wh.path(spec), checkpoint, available_now)
+    return _start(wh, spec, clean, "clean_lines", checkpoint, available_now)
 
 
 SUMMARY_SCHEMA = struct(

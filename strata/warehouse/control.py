@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.keys import upsert_rows
 from strata.schemas import RUN_LOG, WATERMARK
-from strata.warehouse.catalog import Warehouse
+from strata.warehouse.catalog import Changes, Warehouse
 
 
 class Clock:
@@ -40,15 +40,14 @@ def watermark_read(wh: Warehouse, name: str | None = None) -> DataFrame:
     return select_watermark(wh.table(WATERMARK), name)
 
 
-def watermark_update(wh: Warehouse, name: str, loaded_at: dt.datetime, load_type: str) -> int:
+def watermark_update(wh: Warehouse, name: str, loaded_at: dt.datetime, load_type: str, changes: Changes | None = None) -> int:
     """Upsert the layer's row: replace any row named ``name`` and keep the others.
 
-    The new table is checkpointed first, because a table cannot be replaced
-    by a plan that still reads it.
+    With ``changes`` the row becomes visible together with the tables it speaks of.
     """
     new_row = wh.spark.createDataFrame([(name, loaded_at, load_type)], WATERMARK.schema)
-    staged = upsert_rows(wh.table(WATERMARK), new_row, WATERMARK.primary_key).checkpoint(eager=True)
-    return wh.write(WATERMARK, staged, overwrite=True)
+    rows = upsert_rows(wh.table(WATERMARK), new_row, WATERMARK.primary_key)
+    return (changes or wh).write(WATERMARK, rows, overwrite=True)
 
 
 def next_log_id(wh: Warehouse) -> int:
@@ -70,18 +69,16 @@ def append_log(
     row = wh.spark.createDataFrame(
         [(log_id, pipeline_name, start, end, int(rows), status, error)], RUN_LOG.schema
     )
-    wh.write(RUN_LOG, row, overwrite=False)
+    wh.add_row(RUN_LOG, row)
     return log_id
 
 
 def reset_control_tables(wh: Warehouse) -> dict[str, int]:
     """Empty both control tables, keeping their schemas and locations."""
-    result = {}
-    for spec in (WATERMARK, RUN_LOG):
-        empty = wh.spark.createDataFrame([], spec.schema)
-        wh.write(spec, empty, overwrite=True)
-        result[f"control.{spec.name}"] = wh.row_count(spec)
-    return result
+    with wh.changes() as changes:
+        for spec in (WATERMARK, RUN_LOG):
+            changes.write(spec, wh.spark.createDataFrame([], spec.schema), overwrite=True)
+    return {f"control.{spec.name}": wh.row_count(spec) for spec in (WATERMARK, RUN_LOG)}
 
 
 def seed_control_tables(wh: Warehouse, watermark: DataFrame, run_log: DataFrame) -> None:

@@ -7,15 +7,18 @@ Every load takes a mode:
   rows never change, rows with a NULL key part always append (NULL equals
   nothing), and gold numbers new rows on from the table's largest key.
 
-Checks run before any table is touched: text widths for bronze (all five
-feeds before the first write), primary keys for the silver tables that declare
-one (per table, in load order).  A failed check logs a 'failed' row with 0
-rows and a message, leaves the watermark as it was, and raises.
+The tables of a layer are first stored where no reader sees them, then checked
+(text widths, primary keys) and made visible together, for bronze along with the
+watermark.  A failed check or write logs a 'failed' row with 0 rows and a
+message, leaves all of the layer's tables and the watermark as they were, and
+raises.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -39,7 +42,7 @@ from strata.schemas import (
     SILVER_TABLES,
     TableSpec,
 )
-from strata.warehouse.catalog import Warehouse
+from strata.warehouse.catalog import Changes, Warehouse
 from strata.warehouse.control import Clock, append_log, watermark_update
 
 MODES = ("snapshot", "incremental")
@@ -108,45 +111,51 @@ def _finish(wh: Warehouse, result: LayerResult, clock: Clock, error: Exception |
     return result
 
 
-def bronze_batches(wh: Warehouse, feeds: dict[str, DataFrame], mode: str) -> dict[str, DataFrame]:
-    """Per feed the rows a bronze load writes; raises before any write if one exceeds a declared width.
-
-    Incremental loads look only at rows they append, so a changed old row
-    cannot block new ones.
-    """
-    batches = {}
-    for name in (n for n in FEED_ORDER if n in feeds):
-        spec = BRONZE_TABLES[name]
-        unseen = mode == "incremental"
-        batches[name] = rows_with_unseen_keys(feeds[name], wh.table(spec), spec.load_key) if unseen else feeds[name]
-    problem = first_length_violation_in(
-        {f"bronze.{BRONZE_TABLES[n].name}": (batch, BRONZE_TABLES[n].widths) for n, batch in batches.items()}
-    )
+def _check_widths(changes: Changes, specs: list[TableSpec]) -> None:
+    """Raise if a text just written is longer than its column's declared width."""
+    problem = first_length_violation_in({s.qualified: (changes.written(s), s.widths) for s in specs})
     if problem:
         raise LoadRejected(problem)
-    return batches
-
 
-def load_bronze_table(
-    wh: Warehouse, name: str, batch: DataFrame, mode: str, ingested_at: dt.datetime, source_system: str
-) -> TableLoad:
-    """Write one feed's batch to its bronze table with lineage."""
-    spec = BRONZE_TABLES[name]
-    rows = wh.write(spec, stamp_lineage(batch, ingested_at, source_system), overwrite=(mode == "snapshot"))
-    return TableLoad(spec.qualified, rows)
 
+def write_bronze(
+    wh: Warehouse, changes: Changes, feeds: dict[str, DataFrame], mode: str, clock: Clock, source_system: str
+) -> list[TableLoad]:
+    """Store the given feeds' rows with lineage and check their widths.
 
-def load_silver_table(wh: Warehouse, name: str, mode: str, cleaned_at: dt.datetime) -> TableLoad:
-    """Clean one bronze table into silver; a key that would occur twice leaves the table as it was."""
-    spec = SILVER_TABLES[name]
-    batch = CLEANERS[name](wh.table(BRONZE_TABLES[name]), cleaned_at)
-    if mode == "incremental":
-        batch = rows_with_unseen_keys(batch, wh.table(spec), spec.load_key)
-    if spec.primary_key:
-        problem = first_duplicate_key(batch, spec.primary_key)
-        if problem:
-            raise LoadRejected(f"silver.{spec.name}: {problem}")
-    return TableLoad(spec.qualified, wh.write(spec, batch, overwrite=(mode == "snapshot")))
+    Incremental loads look only at rows they append, so a changed old row
+    cannot block new ones.
+    """
+    specs, loads = [BRONZE_TABLES[n] for n in FEED_ORDER if n in feeds], []
+    for name, spec in zip((n for n in FEED_ORDER if n in feeds), specs):
+        batch = feeds[name]
+        if mode == "incremental":
+            batch = rows_with_unseen_keys(batch, wh.table(spec), spec.load_key)
+        rows = changes.write(spec, stamp_lineage(batch, clock.now(), source_system), overwrite=(mode == "snapshot"))
+        loads.append(TableLoad(spec.qualified, rows))
+    _check_widths(changes, specs)
+    return loads
+
+
+def write_silver(wh: Warehouse, changes: Changes, names: Sequence[str], mode: str, clock: Clock) -> list[TableLoad]:
+    """Store the cleaned rows of bronze tables and check their widths and primary keys."""
+    loads = []
+    for name in names:
+        spec = SILVER_TABLES[name]
+        batch = CLEANERS[name](wh.table(BRONZE_TABLES[name]), clock.now())
+        if mode == "incremental":
+            batch = rows_with_unseen_keys(batch, wh.table(spec), spec.load_key)
+        loads.append(TableLoad(spec.qualified, changes.write(spec, batch, overwrite=(mode == "snapshot"))))
+        check_primary_key(changes, spec)
+    _check_widths(changes, [SILVER_TABLES[n] for n in names])
+    return loads
+
+
+def check_primary_key(changes: Changes, spec: TableSpec) -> None:
+    """Raise if rows just written hold a declared primary key twice."""
+    problem = first_duplicate_key(changes.written(spec), spec.primary_key) if spec.primary_key else None
+    if problem:
+        raise LoadRejected(f"{spec.qualified}: {problem}")
 
 
 def load_bronze(
@@ -155,27 +164,27 @@ def load_bronze(
     mode: str,
     clock: Clock,
     source_system: str,
+    run: str | None = None,
 ) -> LayerResult:
     """Land the five feeds with lineage; set the 'bronze' watermark; log the layer."""
     mode = parse_load_mode(mode)
     result = LayerResult("bronze", mode, start=clock.now())
     try:
-        batches = bronze_batches(wh, feeds, mode)
-        for name, batch in batches.items():
-            result.loads.append(load_bronze_table(wh, name, batch, mode, clock.now(), source_system))
-        watermark_update(wh, "bronze", clock.now(), mode)
+        with wh.changes(run) as changes:
+            result.loads = write_bronze(wh, changes, feeds, mode, clock, source_system)
+            watermark_update(wh, "bronze", clock.now(), mode, changes)
     except Exception as exc:  # logged, then re-raised by _finish
         return _finish(wh, result, clock, exc)
     return _finish(wh, result, clock, None)
 
 
-def load_silver(wh: Warehouse, mode: str, clock: Clock) -> LayerResult:
+def load_silver(wh: Warehouse, mode: str, clock: Clock, run: str | None = None) -> LayerResult:
     """Clean the whole of each bronze table into silver; log the layer."""
     mode = parse_load_mode(mode)
     result = LayerResult("silver", mode, start=clock.now())
     try:
-        for name in FEED_ORDER:
-            result.loads.append(load_silver_table(wh, name, mode, clock.now()))
+        with wh.changes(run) as changes:
+            result.loads = write_silver(wh, changes, FEED_ORDER, mode, clock)
     except Exception as exc:
         return _finish(wh, result, clock, exc)
     return _finish(wh, result, clock, None)
@@ -196,32 +205,42 @@ GOLD_ROWS = {
 }
 
 
-def load_gold_table(wh: Warehouse, name: str, mode: str) -> TableLoad:
-    """Rebuild or extend one gold table from the silver table and dimension it needs."""
+def write_gold_table(wh: Warehouse, changes: Changes, name: str, mode: str) -> TableLoad:
+    """Store the rows that rebuild or extend one gold table, from silver and the dimension it needs."""
     spec = GOLD_TABLES[name]
     silver, dimension = GOLD_INPUTS[name]
     inputs = [SILVER_TABLES[silver]] + ([GOLD_TABLES[dimension]] if dimension else [])
-    members = GOLD_ROWS[name](*[wh.table(i) for i in inputs])
+    members = GOLD_ROWS[name](*[changes.table(i) for i in inputs])
     start_after = 0
     if mode == "incremental":
-        target = wh.table(spec)
-        members = rows_with_unseen_keys(members, target, spec.load_key, may_be_null=False)
-        start_after = int(target.agg(F.max(spec.surrogate_key)).first()[0] or 0)
+        members = rows_with_unseen_keys(members, wh.table(spec), spec.load_key, may_be_null=False)
+        start_after = largest_key(wh, spec)
+    return write_numbered(wh, changes, name, members, start_after, overwrite=(mode == "snapshot"))
+
+
+def largest_key(wh: Warehouse, spec: TableSpec) -> int:
+    return int(wh.table(spec).agg(F.max(spec.surrogate_key)).first()[0] or 0)
+
+
+def write_numbered(wh: Warehouse, changes: Changes, name: str, members: DataFrame, start_after: int, overwrite: bool) -> TableLoad:
+    """Store gold rows with surrogate keys from ``start_after + 1`` on."""
+    spec = GOLD_TABLES[name]
     with wh.staged(members) as batch:
         numbered = assign_surrogate_keys(batch, spec.surrogate_key, gold.KEY_ORDER[name], start_after)
-        rows = wh.write(spec, numbered, overwrite=(mode == "snapshot"))
+        rows = changes.write(spec, numbered, overwrite)
     if rows == 0:
         return TableLoad(spec.qualified, 0)
     return TableLoad(spec.qualified, rows, start_after + 1, start_after + rows)
 
 
-def load_gold(wh: Warehouse, mode: str, clock: Clock) -> LayerResult:
+def load_gold(wh: Warehouse, mode: str, clock: Clock, run: str | None = None) -> LayerResult:
     """Dimensions first, then facts keyed by the dimensions just written; log the layer."""
     mode = parse_load_mode(mode)
     result = LayerResult("gold", mode, start=clock.now())
     try:
-        for name in GOLD_ORDER:
-            result.loads.append(load_gold_table(wh, name, mode))
+        with wh.changes(run) as changes:
+            result.loads = [write_gold_table(wh, changes, name, mode) for name in GOLD_ORDER]
+            _check_widths(changes, [GOLD_TABLES[n] for n in GOLD_ORDER])
     except Exception as exc:
         return _finish(wh, result, clock, exc)
     return _finish(wh, result, clock, None)
@@ -240,15 +259,17 @@ def load_table_from_feeds(
         for needed in (SILVER_TABLES[silver], GOLD_TABLES.get(dimension)):
             if needed:
                 load_table_from_feeds(wh, needed, feeds, clock, source_system)
-        load_gold_table(wh, name, "snapshot")
+        with wh.changes() as changes:
+            write_gold_table(wh, changes, name, "snapshot")
     elif spec.layer == "silver":
         name = next(n for n, s in SILVER_TABLES.items() if s == spec)
         load_table_from_feeds(wh, BRONZE_TABLES[name], feeds, clock, source_system)
-        load_silver_table(wh, name, "snapshot", clock.now())
+        with wh.changes() as changes:
+            write_silver(wh, changes, [name], "snapshot", clock)
     else:
         name = next(n for n, s in BRONZE_TABLES.items() if s == spec)
-        batch = bronze_batches(wh, {name: feeds[name]}, "snapshot")[name]
-        load_bronze_table(wh, name, batch, "snapshot", clock.now(), source_system)
+        with wh.changes() as changes:
+            write_bronze(wh, changes, {name: feeds[name]}, "snapshot", clock, source_system)
     return wh.table(spec)
 
 
@@ -280,15 +301,15 @@ def run_pipeline(
     already logged itself; ``LayerFailed`` carries the partial result.
     """
     mode = parse_load_mode(mode)
-    run = RunResult(mode)
+    run, run_id = RunResult(mode), uuid.uuid4().hex
     for layer in layers:
         try:
             if layer == "bronze":
-                run.layers.append(load_bronze(wh, feeds, mode, clock, source_system))
+                run.layers.append(load_bronze(wh, feeds, mode, clock, source_system, run_id))
             elif layer == "silver":
-                run.layers.append(load_silver(wh, mode, clock))
+                run.layers.append(load_silver(wh, mode, clock, run_id))
             elif layer == "gold":
-                run.layers.append(load_gold(wh, mode, clock))
+                run.layers.append(load_gold(wh, mode, clock, run_id))
             else:
                 raise ValueError(f"unknown layer {layer!r}")
         except LayerFailed as failed:

@@ -42,7 +42,7 @@ def test_conflicting_customer_keeps_old_silver(spark):
     assert wh.table(RUN_LOG).filter(F.col("start_time") == T2).count() == 2
 
 
-def test_repeated_order_fails_at_orders_after_customers(spark):
+def test_repeated_order_leaves_the_whole_layer(spark):
     wh = fresh_after_first_run(spark, "dup-order")
     items_before = wh.row_count(SILVER_TABLES["order_items"])
     rows = scenario.batch_one()
@@ -50,7 +50,7 @@ def test_repeated_order_fails_at_orders_after_customers(spark):
     rows["customers"].append(("c9", "u9", "90000", "natal", "rn"))
     with pytest.raises(LayerFailed, match="orders_clean"):
         run_pipeline(wh, scenario.frames(spark, rows), "snapshot", FixedClock(T2), "csv_feed")
-    assert wh.row_count(SILVER_TABLES["customers"]) == 4  # reloaded with the new customer
+    assert wh.row_count(SILVER_TABLES["customers"]) == 3  # checked, but not replaced either
     assert wh.row_count(SILVER_TABLES["orders"]) == 5  # untouched
     assert wh.row_count(SILVER_TABLES["order_items"]) == items_before
 
