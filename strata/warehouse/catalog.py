@@ -15,7 +15,7 @@ work and for ``undo_last_run``; ``superseded_folders`` names them for clean-up.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from functools import reduce
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.views import create_catalog_views
+from strata.operators.keys import rows_with_unseen_keys
 from strata.operators.lineage import apply_column_defaults
 from strata.schemas import AUDIT_DEFAULTS, LAYERS, RUN_LOG, SILVER_TABLES, TableSpec, all_tables
 from strata.session import ensure_checkpoint_dir, scratch_location
@@ -243,6 +244,13 @@ class Warehouse:
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
+    def load_size(self, spec: TableSpec, load: str) -> tuple[int, int]:
+        """Data files of one stored load, and their bytes."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.load_path(spec, load))
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+        sizes = [f.getLen() for f in files if f.getPath().getName()[0] not in "._"]
+        return len(sizes), sum(sizes)
+
     def row_count(self, spec: TableSpec) -> int:
         return self.table(spec).count()
 
@@ -284,6 +292,18 @@ class Changes:
         """Leave out some of the table's loads, whose rows were written anew or are not wanted."""
         self._dropped[spec.qualified] = (self._dropped.get(spec.qualified) or set()) | loads
 
+    def remove_keys(self, spec: TableSpec, keyed: DataFrame, on: Sequence[str]) -> None:
+        """Leave out the rows that the table held before these changes under a key that ``keyed`` has.
+
+        Only loads that hold such a key are written anew.  A NULL key part equals nothing.
+        """
+        keys, stored = keyed.select(*on), self._wh.stored(spec)
+        hit = {r[0] for r in stored.join(keys, list(on), "left_semi").select(LOAD).distinct().collect()}
+        if hit:
+            rows = stored.filter(F.col(LOAD).isin(sorted(hit))).select(*spec.columns)
+            self.write(spec, rows_with_unseen_keys(rows, keys, on), overwrite=False)
+            self.drop_loads(spec, hit)
+
     def once(self, stream: str, batch: int) -> None:
         """Nothing becomes visible if this stream's batch, or a later one, already did."""
         self._batch = (stream, batch)

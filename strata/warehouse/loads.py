@@ -92,7 +92,8 @@ class LayerFailed(RuntimeError):
         self.run: RunResult | None = None
 
 
-def _finish(wh: Warehouse, result: LayerResult, clock: Clock, error: Exception | None):
+def log_layer(wh: Warehouse, result: LayerResult, clock: Clock, error: Exception | None) -> LayerResult:
+    """Append the layer's log row; raises ``LayerFailed`` if it ended with an error."""
     result.end = clock.now()
     if error is not None:
         result.status = "failed"
@@ -111,7 +112,7 @@ def _finish(wh: Warehouse, result: LayerResult, clock: Clock, error: Exception |
     return result
 
 
-def _check_widths(changes: Changes, specs: list[TableSpec]) -> None:
+def check_widths(changes: Changes, specs: list[TableSpec]) -> None:
     """Raise if a text just written is longer than its column's declared width."""
     problem = first_length_violation_in({s.qualified: (changes.written(s), s.widths) for s in specs})
     if problem:
@@ -133,7 +134,7 @@ def write_bronze(
             batch = rows_with_unseen_keys(batch, wh.table(spec), spec.load_key)
         rows = changes.write(spec, stamp_lineage(batch, clock.now(), source_system), overwrite=(mode == "snapshot"))
         loads.append(TableLoad(spec.qualified, rows))
-    _check_widths(changes, specs)
+    check_widths(changes, specs)
     return loads
 
 
@@ -147,7 +148,7 @@ def write_silver(wh: Warehouse, changes: Changes, names: Sequence[str], mode: st
             batch = rows_with_unseen_keys(batch, wh.table(spec), spec.load_key)
         loads.append(TableLoad(spec.qualified, changes.write(spec, batch, overwrite=(mode == "snapshot"))))
         check_primary_key(changes, spec)
-    _check_widths(changes, [SILVER_TABLES[n] for n in names])
+    check_widths(changes, [SILVER_TABLES[n] for n in names])
     return loads
 
 
@@ -173,9 +174,9 @@ def load_bronze(
         with wh.changes(run) as changes:
             result.loads = write_bronze(wh, changes, feeds, mode, clock, source_system)
             watermark_update(wh, "bronze", clock.now(), mode, changes)
-    except Exception as exc:  # logged, then re-raised by _finish
-        return _finish(wh, result, clock, exc)
-    return _finish(wh, result, clock, None)
+    except Exception as exc:  # logged, then re-raised by log_layer
+        return log_layer(wh, result, clock, exc)
+    return log_layer(wh, result, clock, None)
 
 
 def load_silver(wh: Warehouse, mode: str, clock: Clock, run: str | None = None) -> LayerResult:
@@ -186,8 +187,8 @@ def load_silver(wh: Warehouse, mode: str, clock: Clock, run: str | None = None)
         with wh.changes(run) as changes:
             result.loads = write_silver(wh, changes, FEED_ORDER, mode, clock)
     except Exception as exc:
-        return _finish(wh, result, clock, exc)
-    return _finish(wh, result, clock, None)
+        return log_layer(wh, result, clock, exc)
+    return log_layer(wh, result, clock, None)
 
 
 # The silver table and the dimension that each gold table is made from.
@@ -240,10 +241,10 @@ def load_gold(wh: Warehouse, mode: str, clock: Clock, run: str | None = None) ->
     try:
         with wh.changes(run) as changes:
             result.loads = [write_gold_table(wh, changes, name, mode) for name in GOLD_ORDER]
-            _check_widths(changes, [GOLD_TABLES[n] for n in GOLD_ORDER])
+            check_widths(changes, [GOLD_TABLES[n] for n in GOLD_ORDER])
     except Exception as exc:
-        return _finish(wh, result, clock, exc)
-    return _finish(wh, result, clock, None)
+        return log_layer(wh, result, clock, exc)
+    return log_layer(wh, result, clock, None)
 
 
 def load_table_from_feeds(
