@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -148,22 +149,36 @@ KEYWORDS = frozenset(rule.keyword for rule in RULES)
 WORD_BYTES = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
 
 
+def _outermost(found: list[tuple[int, int, Rule]], over: list[tuple[int, int]]) -> list[tuple[int, int, Rule]]:
+    """Those of one priority's detections that lie neither in another of them nor in a span of ``over``.
+
+    Both lists are swept once, ordered by begin: a detection is contained if
+    anything that began before it, or with it, ends with it or later.
+    """
+    kept, at, reach = [], 0, -1
+    for begin, end, rule in sorted(found, key=lambda d: (d[0], -d[1])):
+        while at < len(over) and over[at][0] <= begin:
+            reach = max(reach, over[at][1])
+            at += 1
+        if end > reach:
+            kept.append((begin, end, rule))
+            reach = end
+    return kept
+
+
 def detections(words: list[bytes]) -> list[tuple[int, int, Rule]]:
-    """Surviving detections (begin, end, rule); positions are in the words joined and enclosed by spaces."""
+    """Surviving detections (begin, end, rule); positions are in the words joined and enclosed by spaces.
+
+    A detection gives way to one of the same or a higher priority that contains
+    it.  The time grows with the text and the number of detections.
+    """
     joined = b" " + b" ".join(words) + b" "
     present = {keyword for keyword in KEYWORDS if keyword in joined}
     kept: list[tuple[int, int, Rule]] = []
-    for rule in RULES:
-        if rule.keyword not in present:
-            continue
-        for match in rule.pattern.finditer(joined):
-            begin, end = match.span()
-            if not any(b <= begin and end <= e for b, e, _ in kept):
-                kept.append((begin, end, rule))
-    # Within one priority a longer statement may have come after one that it contains.
-    return [
-        d for d in kept if not any(o is not d and o[2].priority >= d[2].priority and o[0] <= d[0] and d[1] <= o[1] and o[:2] != d[:2] for o in kept)
-    ]
+    for _, rules in groupby(RULES, key=lambda rule: rule.priority):
+        found = [(*match.span(), rule) for rule in rules if rule.keyword in present for match in rule.pattern.finditer(joined)]
+        kept += _outermost(found, sorted((begin, end) for begin, end, _ in kept))
+    return kept
 
 
 def scan(text: bytes | None) -> tuple:

@@ -143,8 +143,10 @@ def mixed_documents(documents: DataFrame, weights: Sequence[float] = (5, 2, 1),
     other row counts for itself, whether its doc_id is repeated or missing.
     """
     # Rows are told apart by a number of their own, which has to be written to stay the same.
-    numbered = stage(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    plan = _planned(numbered, weights, most_repeats, seed, "_row")
+    # The row itself is kept whole in one column, so that its columns may have any name.
+    whole = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("d")
+    numbered = stage(documents.select(whole, F.monotonically_increasing_id().alias("_row")), "numbered")
+    plan = _planned(numbered.select("d.doc_id", "d.source", "d.text", "_row"), weights, most_repeats, seed, "_row")
     times = plan.filter("taken > 0").select("_row", F.col("repeats").cast("int").alias("_times"))
     copies = F.explode(F.sequence(F.lit(1), F.col("_times")))
-    return numbered.join(times, "_row").withColumn("_copy", copies).select(*documents.columns)
+    return numbered.join(times, "_row").withColumn("_copy", copies).select("d.*")

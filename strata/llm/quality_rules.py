@@ -55,8 +55,8 @@ def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, n: total + n)
 
 
-def rule_ledger(documents: DataFrame, text: str = "text") -> DataFrame:
-    """``documents`` with a struct ``ledger``: the measurements and ``failed``, the failure bits.
+def rule_ledger(documents: DataFrame, text: str = "text", name: str = "ledger") -> DataFrame:
+    """``documents`` with a struct called ``name``: the measurements and ``failed``, the failure bits.
 
     ``n_repeat_words`` counts the words inside three-word windows that occur at
     least twice.  Windows are compared by a 64-bit hash within one document:
@@ -101,7 +101,7 @@ def rule_ledger(documents: DataFrame, text: str = "text") -> DataFrame:
     bits = [F.when(F.expr(failed), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, failed in enumerate(RULES.values())]
     failed = reduce(lambda a, b: a.bitwiseOR(b), bits)
     # Spark would move a later filter on the ledger below all steps and so repeat them; it can't pass an explode.
-    ledger = F.explode_outer(F.array(F.struct(*MEASUREMENTS, failed.alias("failed")))).alias("ledger")
+    ledger = F.explode_outer(F.array(F.struct(*MEASUREMENTS, failed.alias("failed")))).alias(name)
     return measured.select(*[F.col(f"d.`{c}`") for c in documents.columns], ledger)
 
 
