@@ -23,8 +23,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the current rule policy."""
-    ledger = quality_rules.rule_ledger(docs)
-    return ledger.filter(~quality_rules.rejected_by(quality_rules.CURRENT_POLICY)).select(*docs.columns)
+    # Longer than any column's name, so no document column is hidden by it.
+    name = "ledger".ljust(1 + max(map(len, docs.columns)), "_")
+    ledger = quality_rules.rule_ledger(docs, name=name)
+    rejected = quality_rules.rejected_by(quality_rules.CURRENT_POLICY, F.col(f"{name}.failed"))
+    return ledger.filter(~rejected).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
