@@ -11,7 +11,7 @@ from strata.operators.lineage import apply_column_defaults, stamp_cleaned_at, st
 from strata.operators.validation import (
     LoadRejected,
     first_duplicate_key,
-    first_length_violation,
+    first_length_violation_in,
     length_violations,
 )
 
@@ -26,6 +26,6 @@ __all__ = [
     "stamp_lineage",
     "LoadRejected",
     "first_duplicate_key",
-    "first_length_violation",
+    "first_length_violation_in",
     "length_violations",
 ]

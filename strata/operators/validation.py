@@ -46,26 +46,6 @@ def length_violations(df: DataFrame, widths: dict[str, int]) -> DataFrame:
     )
 
 
-def first_length_violation(df: DataFrame, widths: dict[str, int]) -> str | None:
-    """Describe one width violation, or None when every value fits."""
-    cols = [c for c in widths if c in df.columns]
-    if not cols:
-        return None
-    too_long = None
-    for c in cols:
-        cond = declared_length(c) > widths[c]
-        too_long = cond if too_long is None else (too_long | cond)
-    hit = df.filter(too_long).select(*cols).limit(1).collect()
-    if not hit:
-        return None
-    row = hit[0]
-    for c in cols:
-        value = row[c]
-        if value is not None and len(value.rstrip(" ")) > widths[c]:
-            return f"column {c} holds {len(value.rstrip(' '))} characters, more than its width {widths[c]}"
-    return "a value exceeds its declared width"
-
-
 def first_length_violation_in(frames: dict[str, tuple[DataFrame, dict[str, int]]]) -> str | None:
     """Describe one width violation across several frames, or None, in one Spark job.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from strata.operators import (
     assign_surrogate_keys,
     first_duplicate_key,
-    first_length_violation,
+    first_length_violation_in,
     length_violations,
     rows_with_unseen_keys,
 )
@@ -59,8 +59,8 @@ def test_length_checks_ignore_trailing_spaces(spark):
     widths = {"a": 3, "b": 2}
     got = sorted(tuple(r) for r in length_violations(df, widths).collect())
     assert got == [("a", "abcd", 4), ("b", " ab", 3)]
-    assert first_length_violation(df, widths) is not None
-    assert first_length_violation(df.filter(F.col("a") == "abc  ").select("a"), {"a": 3}) is None
+    assert first_length_violation_in({"t": (df, widths)}) is not None
+    assert first_length_violation_in({"t": (df.filter(F.col("a") == "abc  ").select("a"), {"a": 3})}) is None
 
 
 def test_upsert_replaces_matching_keys_only(spark):

@@ -14,7 +14,7 @@ ORDER_KEYS = {
 
 # Queries that load silver tables cannot run where the feeds break a primary key.
 NEEDS_VALID_KEYS = {
-    "silver_customers", "silver_orders", "silver_order_items", "silver_products", "silver_payments",
+    "silver_customers", "silver_orders", "silver_products",
     "dim_customers", "dim_products", "load_silver_snapshot",
 }
 
