@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections import ChainMap
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -18,8 +17,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Words remembered per process, which bounds its memory.  Frequent words come early and stay.
+# Words remembered per process, and bytes in each, which bound its memory.  Frequent words come early and
+# stay.  Text without spaces, as in Chinese, makes long "words" that hardly ever return.
 REMEMBERED_WORDS = 600_000
+LONGEST_REMEMBERED = 48
 ID_BYTES = 4
 PORTION_BYTES = 1_000_000
 # New words are encoded many at a time, kept apart by a private-use character that texts do not hold.
@@ -71,16 +72,15 @@ class WordEncoder:
                 portion, size = [], 0
         yield from self._look_up(portion)
 
-    def _look_up(self, texts: list[list[bytes]]) -> Iterator[bytes]:
-        unknown = [w for w in set().union(*texts) if w not in self._words]
-        new = dict(zip(unknown, self._encode_words([w.decode("utf-8", "replace") for w in unknown])))
-        if len(self._words) < REMEMBERED_WORDS:
-            self._words |= new
-            known = self._words
-        else:
-            known = ChainMap(self._words, new)
-        for text in texts:
-            yield b"".join(map(known.__getitem__, text))
+    def _look_up(self, texts: list[list[bytes]]) -> list[bytes]:
+        words = self._words
+        unknown = [w for w in set().union(*texts) if w not in words]
+        words |= zip(unknown, self._encode_words([w.decode("utf-8", "replace") for w in unknown]))
+        encoded = [b"".join(map(words.__getitem__, text)) for text in texts]
+        for word in unknown:
+            if len(word) > LONGEST_REMEMBERED or len(words) > REMEMBERED_WORDS:
+                del words[word]
+        return encoded
 
 
 @cache
