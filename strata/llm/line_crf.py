@@ -11,6 +11,7 @@ the text is looked at.  A NULL, empty or blank text has a single empty line.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 
 NEWLINE = 10
 NEWTON_STEPS = 50
-# Texts are measured in portions of about this size, which bounds a task's memory.
+# Texts are scored in portions of about this size, so a task's memory is bounded by this or its longest text.
 PORTION_BYTES = 2_000_000
+STRETCH_LINES = 512
+FADING_LINES = 64
 # Slope and shift of a score that is close to 1 whatever the lines look like.
 EQUALLY_GOOD = (0.0, 10.0)
 
@@ -46,18 +49,16 @@ CLASSES = np.stack(
 N_MEASURES = len(CLASSES) + 4
 
 
-def line_measurements(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features per line, bytes per line, and each text's first line, for any number of texts."""
+def portions(texts: list[bytes | None]) -> Iterator[list[bytes | None]]:
+    """``texts`` in order, about ``PORTION_BYTES`` at a time."""
     portion = np.cumsum([len(t or b"") for t in texts]) // PORTION_BYTES
     edges = [0, *(np.flatnonzero(np.diff(portion)) + 1), len(texts)]
-    parts = [_measure(texts[a:b]) for a, b in zip(edges, edges[1:])]
-    lines = np.cumsum([0, *(len(lengths) for _, lengths, _ in parts[:-1])])
-    features, lengths, first = zip(*parts)
-    return np.vstack(features), np.concatenate(lengths), np.concatenate([f + n for f, n in zip(first, lines)])
+    for start, end in zip(edges, edges[1:]):
+        yield texts[start:end]
 
 
-def _measure(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features per line (with both neighbours'), bytes per line, and each text's first line.
+def measure_lines(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, Iterator[np.ndarray]]:
+    """Bytes per line, each text's first line, and the measurements of all lines, one kind after another.
 
     Shares of byte classes, line length, mean word length, the share of words
     equal to the word before in the same text, and whether the line occurred earlier in the text.
@@ -65,45 +66,73 @@ def _measure(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndar
     joined = b"\n".join((t or b"") for t in texts) + b"\n"
     data = np.frombuffer(joined, np.uint8)
     ends = np.flatnonzero(data == NEWLINE)
-    starts = np.concatenate([[0], ends[:-1] + 1])
-    lengths = ends - starts
+    lengths = np.diff(ends, prepend=-1) - 1
     text_ends = np.cumsum([len(t or b"") + 1 for t in texts]) - 1
     first = np.concatenate([[0], np.searchsorted(ends, text_ends)[:-1] + 1]).astype(np.int64)
+    return lengths, first, _measurements(joined, data, ends, lengths, text_ends, first)
 
-    measures = np.empty((len(starts), N_MEASURES))
-    size = np.maximum(lengths, 1)
-    for k, table in enumerate(CLASSES):
-        measures[:, k] = np.add.reduceat(table[data], starts, dtype=np.int64) / size
-    measures[:, len(CLASSES)] = np.log1p(lengths) / 5
+
+def _measurements(
+    joined: bytes, data: np.ndarray, ends: np.ndarray, lengths: np.ndarray, text_ends: np.ndarray, first: np.ndarray
+) -> Iterator[np.ndarray]:
+    starts, size = ends - lengths, np.maximum(lengths, 1)
+    for table in CLASSES:
+        share = np.add.reduceat(table[data], starts, dtype=np.int64) / size
+        yield share
+    yield np.log1p(lengths) / 5
 
     blank = (CLASSES[-1][data] == 1) | (data == NEWLINE)
     word_ends = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
     word_starts = np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]]))
     words = np.bincount(np.searchsorted(ends, word_starts), minlength=len(starts))
-    measures[:, len(CLASSES) + 1] = (lengths * (1 - measures[:, len(CLASSES) - 1])) / np.maximum(words, 1) / 10
+    # The last byte class is white space.
+    yield (lengths * (1 - share)) / np.maximum(words, 1) / 10
     # A word is compared with the one before in its text by length and byte sum weighted by position.
     # The sums may wrap around; differences between them stay exact.
     weighted = np.concatenate([[0], np.cumsum(data.astype(np.int64) * np.arange(1, len(data) + 1))])
     plain = np.concatenate([[0], np.cumsum(data, dtype=np.int64)])
     length, total = word_ends - word_starts, plain[word_ends] - plain[word_starts]
     moment = (weighted[word_ends] - weighted[word_starts]) - total * word_starts
+    del weighted, plain
     again = (length[1:] == length[:-1]) & (total[1:] == total[:-1]) & (moment[1:] == moment[:-1])
     word_text = np.searchsorted(text_ends, word_starts)
     again &= word_text[1:] == word_text[:-1]
     repeats = np.bincount(np.searchsorted(ends, word_starts[1:][again]), minlength=len(starts))
-    measures[:, len(CLASSES) + 2] = repeats / np.maximum(words, 1)
+    yield repeats / np.maximum(words, 1)
 
     owner = np.searchsorted(first, np.arange(len(starts)), side="right") - 1
     keys = pd.DataFrame({"text": owner, "line": joined[:-1].split(b"\n")})
-    measures[:, len(CLASSES) + 3] = keys.duplicated() & (words > 0)
+    yield (keys.duplicated() & (words > 0)).to_numpy(float)
+
+
+def _neighbours(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A measurement of the line before and of the line after; a text's outer lines stand in for missing ones."""
+    last = np.append(first[1:], len(values)) - 1
+    before, after = np.roll(values, 1), np.roll(values, -1)
+    before[first], after[last] = values[first], values[last]
+    return before, after
+
+
+def line_features(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features per line (its measurements, both neighbours' and a constant), bytes per line, each text's first line."""
+    lengths, first, measurements = measure_lines(texts)
+    own = list(measurements)
+    before, after = zip(*(_neighbours(values, first) for values in own))
+    return np.column_stack([*own, *before, *after, np.ones(len(lengths))]), lengths, first
+
 
-    last = np.concatenate([first[1:], [len(starts)]]) - 1
-    before, after = np.zeros_like(measures), np.zeros_like(measures)
-    before[1:], after[:-1] = measures[:-1], measures[1:]
-    before[first] = measures[first]
-    after[last] = measures[last]
-    bias = np.ones((len(starts), 1))
-    return np.hstack([measures, before, after, bias]), lengths, first
+def line_evidence(texts: list[bytes | None], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The weighted sum of each line's features, bytes per line, and each text's first line.
+
+    Measurements are added up one kind at a time, so that even a text of very
+    many short lines needs only a few numbers per line.
+    """
+    lengths, first, measurements = measure_lines(texts)
+    evidence = np.full(len(lengths), weights[-1])
+    for k, own in enumerate(measurements):
+        before, after = _neighbours(own, first)
+        evidence += weights[k] * own + weights[N_MEASURES + k] * before + weights[2 * N_MEASURES + k] * after
+    return evidence, lengths, first
 
 
 @dataclass
@@ -119,26 +148,44 @@ def good_probabilities(evidence: np.ndarray, first: np.ndarray, agreement: float
     """Each line's probability of being good, by forward and backward sums over its text.
 
     ``evidence`` is the log-odds a line's features give.  In a chain of two
-    labels the messages are log-odds too.  All texts advance together, longest
-    first, so a step handles the k-th line of every text that has one.
+    labels the messages are log-odds too.
     """
-    last = np.concatenate([first[1:], [len(evidence)]])
-    count = last - first
-    order = np.argsort(-count, kind="stable")
-    begin, end, count = first[order], last[order] - 1, count[order]
-    forward, backward = np.zeros(len(evidence)), np.zeros(len(evidence))
-
-    def passed_on(odds: np.ndarray) -> np.ndarray:
-        return np.logaddexp(odds + agreement, 0) - np.logaddexp(odds, agreement)
-
-    for step in range(1, int(count[0])):
-        active = np.searchsorted(-count, -step, side="left")
-        at, back = begin[:active] + step, end[:active] - step
-        forward[at] = passed_on(forward[at - 1] + evidence[at - 1])
-        backward[back] = passed_on(backward[back + 1] + evidence[back + 1])
+    forward = _messages(evidence, first, agreement)
+    # Read from the end, each text's last line comes first.
+    last = np.append(first[1:], len(evidence)) - 1
+    backward = _messages(evidence[::-1], len(evidence) - 1 - last[::-1], agreement)[::-1]
     return 1 / (1 + np.exp(-np.clip(forward + backward + evidence, -500, 500)))
 
 
+def _messages(evidence: np.ndarray, first: np.ndarray, agreement: float) -> np.ndarray:
+    """What the lines before a line say about its label.
+
+    All texts advance together, longest first, so a step handles the k-th line
+    of every text that has one.  Long texts are cut into stretches that advance
+    together as well.  A stretch starts ``FADING_LINES`` early: with an agreement
+    of at most 1, each line at least halves what earlier ones say, so that nothing is
+    left of what came before those.
+    """
+    after = np.append(first[1:], len(evidence))
+    stretches = -(-(after - first) // STRETCH_LINES)
+    text = np.repeat(np.arange(len(first)), stretches)
+    number = np.arange(len(text)) - np.repeat(np.cumsum(stretches) - stretches, stretches)
+    begin = first[text] + number * STRETCH_LINES
+    early = np.maximum(begin - FADING_LINES, first[text])
+    steps = np.minimum(begin + STRETCH_LINES, after[text]) - early
+    order = np.argsort(-steps, kind="stable")
+    begin, early, steps = begin[order], early[order], steps[order]
+    messages, odds = np.zeros(len(evidence)), np.zeros(len(early))
+    for step in range(1, int(steps[0])):
+        active = np.searchsorted(-steps, -step, side="left")
+        at = early[:active] + step
+        heard = odds[:active] + evidence[at - 1]
+        odds = np.logaddexp(heard + agreement, 0) - np.logaddexp(heard, agreement)
+        own = at >= begin[:active]
+        messages[at[own]] = odds[own]
+    return messages
+
+
 def document_means(probabilities: np.ndarray, lengths: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Mean line probability per text, weighted by line length; blank lines hardly count."""
     weight = lengths + 1e-3
@@ -154,7 +201,7 @@ def fit_line_model(texts: list[bytes | None], good: np.ndarray) -> LineModel:
     follow the chain's pseudo-likelihood: each line given its neighbours'
     labels.  A last step fits the curve from a document's mean to its label.
     """
-    features, lengths, first = line_measurements(texts)
+    features, lengths, first = line_features(texts)
     owner = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(lengths))))
     label = np.asarray(good, float)[owner]
     weight = (lengths + 1.0) / np.bincount(owner, lengths + 1.0)[owner]
@@ -200,10 +247,12 @@ def quality_score(text: Column, model: LineModel) -> Column:
     def scores(texts: pd.Series) -> pd.Series:
         if not len(texts):
             return pd.Series(dtype="float64")
-        features, lengths, first = line_measurements(texts.tolist())
-        means = document_means(good_probabilities(features @ model.weights, first, model.agreement), lengths, first)
+        means = []
+        for portion in portions(texts.tolist()):
+            evidence, lengths, first = line_evidence(portion, model.weights)
+            means.append(document_means(good_probabilities(evidence, first, model.agreement), lengths, first))
         slope, shift = model.scale
-        return pd.Series(1 / (1 + np.exp(-np.clip(slope * means + shift, -500, 500))))
+        return pd.Series(1 / (1 + np.exp(-np.clip(slope * np.concatenate(means) + shift, -500, 500))))
 
     return scores(text.cast("binary"))
 
@@ -213,10 +262,11 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def train(documents: DataFrame, labels: DataFrame, sample: int = 3000) -> LineModel:
+def train(documents: DataFrame, labels: DataFrame, sample: int = 3000, longest: int = 50_000) -> LineModel:
     """Fit on at most ``sample`` labelled documents of each label, chosen by a hash of their id.
 
-    Held-out documents are never among them.  Without documents of both labels
+    Those of over ``longest`` bytes are left out, which bounds what the fit
+    holds in memory.  Held-out documents are never among them.  Without documents of both labels
     there is nothing to tell texts apart by, and the model scores every text
     close to 1, so that no filter on the score drops any.
     """
@@ -225,7 +275,7 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 3000) -> LineMo
     chosen = [usable.filter(F.col("quality") == q).orderBy(order, "doc_id").limit(sample) for q in (0, 1)]
     picked = chosen[0].unionByName(chosen[1]).select("doc_id", "quality")
     rows = documents.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(picked), "doc_id")
-    known = rows.toPandas()
+    known = rows.filter(F.coalesce(F.octet_length("text"), F.lit(0)) <= longest).toPandas()
     if known.quality.nunique() < 2:
         return LineModel(np.zeros(3 * N_MEASURES + 1), 0.0, EQUALLY_GOOD)
     return fit_line_model(known.text.tolist(), known.quality.to_numpy(float))
