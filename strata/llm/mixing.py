@@ -1,9 +1,8 @@
 """Mixing sources to target weights, exactly to the word where the lengths allow it.
 
-Each source gets a word budget by weight.  A budget covers its source a whole
-number of times plus a remainder; the remainder is filled by choosing how many
-documents of each exact length to take, so that their lengths sum to it.  Only
-the histogram of lengths is needed for that choice, one source at a time.
+Each source gets a word budget by weight, filled by choosing how many documents
+of each exact length to take, and how often, so that their lengths sum to it.
+Only the histogram of lengths is needed for that choice, one source at a time.
 Which documents of a length are taken follows from a seeded hash of their id,
 or of their text if they have none.
 
@@ -15,7 +14,9 @@ one by one.  An empty table gives an empty mix.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import gcd
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from strata.llm.numbering import rank_within
 from strata.llm.staging import stage
 
 SPACES = "[^\\x20\\x09-\\x0D]+"
+# Up to this many words of a budget are fitted exactly, whatever the lengths; about 6 bytes of memory each.
+KNAPSACK_WORDS = 1_000_000
 
 
 def word_count(text: Column) -> Column:
@@ -59,40 +62,76 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most_repeats: int
     return levels.select("source", "source_size", F.least("cap", shared).alias("target"))
 
 
-def fit_budget(lengths: Sequence[int], counts: Sequence[int], budget: int) -> list[int]:
-    """How many documents of each length to take so that the lengths sum to ``budget``, or just below.
+def fit_budget(lengths: Sequence[int], counts: Sequence[int], budget: int, most_repeats: int = 1) -> list[int]:
+    """How many documents of each length to take, repeats counted, so that the words come nearest to ``budget``.
 
-    First the same share of every length, then single documents from the
-    longest down; what is then left is smaller than the longest document, and
-    a bounded knapsack over all lengths finds the reachable sum nearest to it.
+    All documents are first taken equally often, and what is left goes to some
+    of them once more, a like share of every length.  Where that misses the
+    budget, as with few or very unequal documents, the knapsack may choose any
+    number of repeats.  The nearest possible sum is then certain if the budget
+    is at most ``KNAPSACK_WORDS`` or twice the longest document.
     """
     total = sum(length * count for length, count in zip(lengths, counts))
     if total == 0 or budget <= 0:
         return [0] * len(lengths)
+    longest = max(lengths)
+    whole = min(most_repeats, budget // total)
     # Keep a tenth of the share free, so that the knapsack has every length to choose from.
-    taken = [min(count, count * budget * 9 // (total * 10)) for count in counts]
-    rest = budget - sum(length * n for length, n in zip(lengths, taken))
+    even = [whole * n + min(n, n * (budget - whole * total) * 9 // (total * 10)) for n in counts]
+    evenly = _top_up(lengths, even, [min(whole + 1, most_repeats) * n for n in counts], budget, longest)
+    if _words(lengths, evenly) == budget:
+        return evenly
+    room = max(2 * longest, KNAPSACK_WORDS)
+    share = [n * max(0, budget - room) // total for n in counts]
+    freely = _top_up(lengths, share, [most_repeats * n for n in counts], budget, room)
+    return min(evenly, freely, key=lambda taken: abs(_words(lengths, taken) - budget))
+
+
+def _words(lengths: Sequence[int], taken: Sequence[int]) -> int:
+    return sum(length * n for length, n in zip(lengths, taken))
+
+
+def _top_up(lengths: Sequence[int], taken: Sequence[int], limits: Sequence[int], budget: int, room: int) -> list[int]:
+    """Add to ``taken``, up to ``limits``, so that the words come nearest to ``budget``.
+
+    Documents are added from the longest down until about ``room`` words are
+    missing; a bounded knapsack finds the best way to fill these.  It remembers
+    one number for each sum, whatever the number of lengths.
+    """
+    taken, rest = list(taken), budget - _words(lengths, taken)
     order = sorted((i for i, length in enumerate(lengths) if length > 0), key=lambda i: -lengths[i])
-    longest = lengths[order[0]]
     for i in order:
-        extra = min(counts[i] - taken[i], max(0, rest - longest) // lengths[i])
+        extra = min(limits[i] - taken[i], max(0, rest - room) // lengths[i])
         taken[i] += extra
         rest -= extra * lengths[i]
-    # Bit s of `reached` says that the sum s is reachable with the lengths seen so far.
-    reached, steps, within = 1, [], (1 << (rest + 1)) - 1
-    for i in reversed(order):
-        free, size = min(counts[i] - taken[i], rest // lengths[i]), 1
-        while free > 0 and not reached >> rest & 1:
+    # A document of more than twice the rest leads further away than taking none.
+    usable = [i for i in reversed(order) if taken[i] < limits[i] and lengths[i] <= 2 * rest]
+    if not usable:
+        return taken
+    end = rest + min(rest, lengths[usable[-1]]) + 1
+    unit = gcd(*(lengths[i] for i in usable))
+    nearest = [s for s in {rest // unit * unit, -(-rest // unit) * unit} if s < end]
+    least = min(abs(s - rest) for s in nearest)
+    nearest = [s for s in nearest if abs(s - rest) == least]
+    reached, first_step, steps = np.zeros(end, bool), np.zeros(end, np.int32), []
+    reached[0] = True
+    for i in usable:
+        free, size = min(limits[i] - taken[i], (end - 1) // lengths[i]), 1
+        while free > 0 and not reached[nearest].any():
             portion = min(size, free)
-            steps.append((i, portion, reached))
-            reached |= (reached << portion * lengths[i]) & within
+            shift = portion * lengths[i]
+            new = reached[:-shift] & ~reached[shift:]
+            first_step[shift:][new] = len(steps)
+            reached[shift:] |= new
+            steps.append((i, portion))
             free -= portion
             size *= 2
-    best = reached.bit_length() - 1
-    for i, portion, before in reversed(steps):
-        if not before >> best & 1:
-            taken[i] += portion
-            best -= portion * lengths[i]
+    sums = np.flatnonzero(reached)
+    best = int(sums[np.abs(sums - rest).argmin()])
+    while best:
+        i, portion = steps[first_step[best]]
+        taken[i] += portion
+        best -= portion * lengths[i]
     return taken
 
 
@@ -117,20 +156,18 @@ def _planned(documents: DataFrame, weights: Sequence[float], most_repeats: int,
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("size", ignore_index=True)
-        source_size, target = int(rows.source_size[0]), float(rows.target[0])
-        whole = min(most_repeats, int(target // source_size)) if source_size else 0
-        picked = fit_budget(rows["size"].tolist(), rows.n.tolist(), round(target - whole * source_size))
-        return rows[["source", "size", "source_size", "target"]].assign(whole=whole, picked=picked)
+        picked = fit_budget(rows["size"].tolist(), rows.n.tolist(), round(rows.target[0]), most_repeats)
+        return rows.assign(picked=picked)
 
     chosen = stage(
         histogram.join(targets, histogram.source.eqNullSafe(targets.source))
         .select(histogram.source, "size", "n", "source_size", "target")
         .groupBy("source")
-        .applyInPandas(choose, "source string, size long, source_size long, target double, whole long, picked long"),
+        .applyInPandas(choose, "source string, size long, n long, source_size long, target double, picked long"),
         "chosen",
     )
     same = ranked.source.eqNullSafe(chosen.source) & (ranked["size"] == chosen["size"])
-    repeats = F.col("whole") + (F.col("rank") < F.col("picked")).cast("long")
+    repeats = F.floor(F.col("picked") / F.col("n")) + (F.col("rank") < F.col("picked") % F.col("n")).cast("long")
     return ranked.join(chosen, same).select(
         "doc_id", ranked["size"], "source_size", "target", (ranked["size"] * repeats).alias("taken"), repeats.alias("repeats"), *carried
     )

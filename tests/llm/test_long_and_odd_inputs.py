@@ -2,8 +2,11 @@
 
 import time
 
+import numpy as np
+
 import corpus_pipeline
-from strata.llm import licenses, mixing
+from strata.llm import licenses, line_crf, mixing
+from strata.llm.tokens import LONGEST_REMEMBERED, WordEncoder, tokenizer_path
 
 HELPERS = ("ledger", "_row", "_times", "_copy", "rank", "d", "a.b")
 
@@ -15,6 +18,23 @@ def test_time_for_license_statements_grows_with_the_text():
     assert time.process_time() - began < 60
 
 
+def test_time_for_short_lines_grows_with_the_text():
+    weights = np.linspace(-1, 1, 3 * line_crf.N_MEASURES + 1)
+    began = time.process_time()
+    evidence, lengths, first = line_crf.line_evidence([b"a\n" * 2_500_000], weights)
+    good = line_crf.good_probabilities(evidence, first, 1.0)
+    assert len(good) == len(lengths) == 2_500_001 and np.isfinite(good).all()
+    assert time.process_time() - began < 60
+
+
+def test_text_without_spaces_is_encoded_but_not_remembered():
+    encoder = WordEncoder(tokenizer_path("word_bpe_49k.json"))
+    began = time.process_time()
+    (ids,) = encoder.encode([("\u6587\u5b57" * 800_000).encode()])
+    assert ids and time.process_time() - began < 60
+    assert all(len(word) <= LONGEST_REMEMBERED for word in encoder._words)
+
+
 def test_contained_statements_give_way():
     words = b"licensed under the gnu lesser general public license version 3 and the mit license".split()
     joined = b" " + b" ".join(words) + b" "

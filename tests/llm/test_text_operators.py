@@ -1,5 +1,8 @@
 """Text operators against brute-force versions on small rows, odd ones included."""
 
+import itertools
+import operator
+import random
 import re
 from collections import Counter
 
@@ -7,11 +10,12 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from strata.llm import dom, licenses, line_crf, main_text, mixing, packing, quality_rules, simhash, token_lengths
 from strata.llm.components import connected_components
-from strata.llm.tokens import tokenizer_path
+from strata.llm.tokens import WordEncoder, tokenizer_path
 
 WORDS = "the river ran over old stones and the wind moved on while people slept near warm fires".split()
 LONG = " ".join(WORDS[(i * i) % len(WORDS)] + str(i % 97) for i in range(9000))
@@ -140,15 +144,15 @@ def test_line_model_separates_made_up_junk():
     texts = [t.encode() for pair in zip(clean, junk) for t in pair]
     good = np.array([1.0, 0.0] * 80)
     model = line_crf.fit_line_model(texts[:100], good[:100])
-    features, lengths, first = line_crf.line_measurements(texts[100:] + [None, b""])
+    features, lengths, first = line_crf.line_features(texts[100:] + [None, b""])
     means = line_crf.document_means(line_crf.good_probabilities(features @ model.weights, first, model.agreement), lengths, first)
     assert ((means[:60] > 0.5) == (good[100:] > 0.5)).all() and np.isfinite(means).all()
 
 
 def test_line_measurements_do_not_depend_on_the_batch():
     texts = [b"one", b"one", None, b"one one\ntwo", b"two", b"longword longword " * 1000, b"longword"]
-    together, _, first = line_crf.line_measurements(texts)
-    apart = [line_crf.line_measurements([text])[0] for text in texts]
+    together, _, first = line_crf.line_features(texts)
+    apart = [line_crf.line_features([text])[0] for text in texts]
     assert [len(a) for a in apart] == np.diff([*first, len(together)]).tolist()
     assert np.allclose(together, np.vstack(apart), rtol=0, atol=1e-12)
     repeats = len(line_crf.CLASSES) + 2
@@ -166,6 +170,22 @@ def test_line_marginals_equal_enumeration():
     assert np.allclose(line_crf.good_probabilities(evidence, np.array([0]), agreement), brute)
 
 
+def test_long_chains_equal_a_plain_walk_over_the_lines():
+    rng = np.random.default_rng(3)
+    evidence, first, agreement = rng.normal(0, 3, 3000), np.array([0, 1, 1500]), 1.0
+    forward, backward = np.zeros(3000), np.zeros(3000)
+
+    def passed_on(odds):
+        return np.logaddexp(odds + agreement, 0) - np.logaddexp(odds, agreement)
+
+    for i in range(1, 3000):
+        forward[i] = 0 if i in first else passed_on(forward[i - 1] + evidence[i - 1])
+    for i in range(2998, -1, -1):
+        backward[i] = 0 if i + 1 in first else passed_on(backward[i + 1] + evidence[i + 1])
+    expected = 1 / (1 + np.exp(-(forward + backward + evidence)))
+    assert np.allclose(line_crf.good_probabilities(evidence, first, agreement), expected, rtol=0, atol=1e-12)
+
+
 def test_mix_meets_targets(documents):
     rows = mixing.mix_sources(documents).collect()
     sizes = {i: len(_words(t)) for i, t in enumerate(TEXTS)}
@@ -196,6 +216,46 @@ def test_budget_is_met_exactly():
     assert sum(a * b for a, b in zip(lengths, taken)) == 301 and all(0 <= t <= c for t, c in zip(taken, counts))
 
 
+def test_no_mix_of_a_small_source_is_nearer():
+    chance = random.Random(1)
+    for _ in range(500):
+        lengths = chance.sample(range(30), chance.randint(1, 4))
+        counts = [chance.randint(1, 2) for _ in lengths]
+        budget = chance.randint(0, 3 * sum(map(operator.mul, lengths, counts)))
+        taken = mixing.fit_budget(lengths, counts, budget, 3)
+        assert all(0 <= t <= 3 * n for t, n in zip(taken, counts))
+        choices = itertools.product(*[range(3 * n + 1) for n in counts])
+        nearest = min(abs(sum(map(operator.mul, lengths, choice)) - budget) for choice in choices)
+        assert abs(sum(map(operator.mul, lengths, taken)) - budget) == nearest, (lengths, counts, budget)
+
+
+def test_repeats_fill_the_gap_beside_a_giant():
+    lengths, counts = [5_000_000, *range(10, 400)], [1] + [10] * 390
+    budget = round(sum(map(operator.mul, lengths, counts)) * 0.2)
+    taken = mixing.fit_budget(lengths, counts, budget, 3)
+    assert sum(map(operator.mul, lengths, taken)) == budget
+
+
+def test_taken_words_come_near_the_target(spark):
+    # One source with a single long document, one with many short ones.
+    rows = [(0, "word " * 300, "a")] + [(i, "word " * (i % 9), "b") for i in range(1, 150)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.mix_sources(table).collect()
+    for source_size, target in {(r.source_size, r.target) for r in found}:
+        taken = sum(r.taken for r in found if r.source_size == source_size)
+        assert abs(taken - target) <= (150 if source_size == 300 else 0.5)
+
+
+def test_token_ids_equal_the_tokenizers_own():
+    path = tokenizer_path("word_bpe_49k.json")
+    plain = Tokenizer.from_file(path)
+    texts = [t or "" for t in TEXTS] + ["\u6587\u5b57" * 3000, "https://example.org/" + "a/b-" * 50 + " again", "\ue000 divider"]
+    encode = WordEncoder(path).encode
+    for _ in range(2):
+        for text, ids in zip(texts, encode([t.encode() for t in texts]), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_windows_hold_every_token_once(documents):
     path = tokenizer_path("word_bpe_49k.json")
     rows = packing.pack_documents(documents, path, window=64).collect()
