@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 # A quote delimits a value only directly after "="; anywhere else it is an ordinary
 # character, and the tag ends at the next ">".  So does a tag whose quote is never closed.
 ATTRIBUTES = r"(?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+))?+)*+"
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
     r"|<(?P<raw>script|style|template|noscript|iframe|svg|textarea|select|title)\b" + ATTRIBUTES + r">.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*>"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>" + ATTRIBUTES + r")>",
@@ -63,6 +64,7 @@ def parse(page: str) -> list[Node]:
     space.  Missing end tags are supplied, surplus ones ignored.
     """
     nodes, stack, pieces = [Node("html", -1, 0)], [0], []
+    open_tags: Counter[str] = Counter()
     in_link = linked = 0
 
     def close_run() -> None:
@@ -78,6 +80,11 @@ def parse(page: str) -> list[Node]:
         pieces.append(text)
         linked += len(text) if in_link else 0
 
+    def close_element() -> str:
+        tag = nodes[stack.pop()].tag
+        open_tags[tag] -= 1
+        return tag
+
     at = 0
     for token in TOKEN.finditer(page):
         if token.start() > at:
@@ -94,18 +101,19 @@ def parse(page: str) -> list[Node]:
             continue
         close_run()
         if token["end"]:
-            open_tags = [nodes[i].tag for i in stack]
-            if tag in open_tags[1:]:
-                del stack[len(open_tags) - 1 - open_tags[::-1].index(tag) :]
+            if open_tags[tag]:
+                while close_element() != tag:
+                    pass
                 in_link = 0
             continue
         while len(stack) > 1 and tag in CLOSED_BY.get(nodes[stack[-1]].tag, ()):
-            stack.pop()
+            close_element()
         if tag in VOID or tag in ("html", "body"):
             continue
         attributes = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(token["attributes"])}
         nodes.append(Node(tag, stack[-1], len(stack), _names(attributes), attributes))
         stack.append(len(nodes) - 1)
+        open_tags[tag] += 1
     add(page[at:])
     close_run()
     return nodes

@@ -80,10 +80,19 @@ class PageMaker:
         }[kind]
         return self.element(kind, inside, 0)
 
+    def title(self) -> str:
+        """The article's heading, often in a header of its own, with a lead or not."""
+        heading = f"<h1>{self.words(2, 10)}</h1>"
+        if self.random.random() < 0.6:
+            return heading
+        lead = self.random.choice(("", f"<p>{self.words(2, 8)}</p>", f"<p>{self.prose()}</p>"))
+        name = self.random.choice(("", "", ' class="header"', ' class="entry-header"', ' class="title"'))
+        return f'<header{name} {KEEP}="1">{heading}{lead}</header>'
+
     def article(self) -> str:
-        blocks = [f"<h1>{self.words(2, 10)}</h1>"] if self.random.random() < 0.85 else []
+        blocks = [self.title()] if self.random.random() < 0.85 else []
         for _ in range(self.random.choice((1, 2, 3, 5, 8, 13, 25))):
-            items = "".join(f"<li>{self.prose()}</li>" for _ in range(self.random.randint(2, 5)))
+            items = "".join(f"<li>{self.random.choice((self.prose(), self.words(3, 9)))}</li>" for _ in range(self.random.randint(2, 5)))
             cells = "".join(f"<tr><td>{self.words(1, 3)}</td><td>{self.words(1, 6)}</td></tr>" for _ in range(self.random.randint(2, 5)))
             blocks.append(
                 self.random.choices(
@@ -98,7 +107,7 @@ class PageMaker:
                         f"<div>{self.prose()}</div>",
                         f"<p>{self.words(1, 5)}.</p>",
                     ),
-                    (12, 3, 1, 1, 1, 1, 3, 2, 3),
+                    (12, 3, 3, 1, 1, 1, 3, 2, 3),
                 )[0]
             )
             if self.random.random() < 0.06:
@@ -106,10 +115,14 @@ class PageMaker:
         # Some pages put their text straight into the body, a few as nothing but text.
         if self.random.random() < 0.15:
             return "".join(blocks) if self.random.random() < 0.7 else self.prose()
+        # Names mislead: an article may lie in a "message" or a "widget".
+        if self.random.random() < 0.12:
+            tag, kind = self.random.choice(TAGS["article"].split()), self.random.choice(sorted(NAMES))
+            return f'<{tag} class="{self.random.choice(NAMES[kind].split())}" {KEEP}="1">{"".join(blocks)}</{tag}>'
         return self.element("article", "".join(blocks), 1)
 
     def page(self) -> str:
-        if self.random.random() < 0.08:
+        if self.random.random() < 0.15:
             return self.article()
         before = [self.boilerplate(k) for k in BEFORE if self.random.random() < 0.55]
         after = [self.boilerplate(k) for k in AFTER if self.random.random() < 0.5]

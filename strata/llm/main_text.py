@@ -4,7 +4,8 @@ Every element and every run of text is judged by its subtree's text and links,
 by the names that it and its ancestors carry, by depth and by its siblings.
 The judgements are then made consistent from the leaves up: an element is kept
 if it and the best choice below it speak for keeping, and nothing is kept inside
-a dropped one.
+a dropped one.  A page that would keep nothing is judged once more without its
+class names and ids, so a page that is nothing but a notice keeps its text.
 
 The trees and the meaning of names are learned from made-up layouts, so every
 run has the same model.  A NULL or empty page has an empty text.
@@ -26,7 +27,7 @@ from strata.llm.boosting import BoostedTrees, fit_boosted_trees
 from strata.llm.dom import Node, parse
 from strata.llm.layouts import KEEP, PageMaker
 
-TRAINING_PAGES = 400
+TRAINING_PAGES = 600
 PAGES_AT_ONCE = 200
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
@@ -76,6 +77,7 @@ def node_features(nodes: list[Node], meaning: dict[str, float]) -> np.ndarray:
                 log1p(chars[above]),
                 links[above] / (chars[above] + 1),
                 chars[i] / (chars[above] + 1),
+                chars[i] / (chars[0] + 1),
                 before / (chars[0] + 1),
                 1.0 if (node.tag or nodes[above].tag) in HEADINGS else 0.0,
                 0.0 if node.tag else 1.0,
@@ -106,7 +108,18 @@ class PageModel:
     def main_texts(self, pages: list[str | None]) -> list[str]:
         """The main text of each page: kept blocks in page order, an empty line between them."""
         parsed = [parse(page or "") for page in pages]
-        features = [node_features(nodes, self.meaning) for nodes in parsed]
+        texts = self._chosen_texts(parsed, self.meaning)
+        # Names can mislead, as for an article in a "message": a page left without text is judged by tags and structure alone.
+        unnamed = [i for i, text in enumerate(texts) if not text and len(parsed[i]) > 1]
+        tags = {name: odds for name, odds in self.meaning.items() if name.startswith("<")}
+        for i, text in zip(unnamed, self._chosen_texts([parsed[i] for i in unnamed], tags)):
+            texts[i] = text
+        return texts
+
+    def _chosen_texts(self, parsed: list[list[Node]], meaning: dict[str, float]) -> list[str]:
+        if not parsed:
+            return []
+        features = [node_features(nodes, meaning) for nodes in parsed]
         odds = np.split(self.trees.log_odds(np.vstack(features)), np.cumsum([len(f) for f in features])[:-1])
         return [
             "\n\n".join(node.text for node, keep in zip(nodes, consistent_choice(nodes, own)) if keep and node.text)
