@@ -85,6 +85,8 @@ QUERIES = {
     "load_gold_snapshot": warehouse.load_gold_snapshot,
     "run_snapshot": warehouse.run_snapshot,
     "table_row_counts": warehouse.table_row_counts,
+    "export_dashboard_files": warehouse.export_dashboard_files,
+    "sales_cube": warehouse.sales_cube,
     # several deliveries
     "refresh_changed_rows": deliveries.refresh_changed_rows,
     "customer_history": deliveries.customer_history,

@@ -14,13 +14,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.plans import cube
 from strata.queries.common import RUN_TIME, SOURCE_NAME
 from strata.queries.duckdb_sql import with_clean
 from strata.schemas import BRONZE_TABLES, FEED_ORDER, GOLD_TABLES, RUN_LOG, SILVER_TABLES, WATERMARK
+from strata.session import scratch_location
 from strata.sources.feeds import read_feeds, read_run_log, read_watermark
 from strata.warehouse import control
 from strata.warehouse.catalog import Warehouse
 from strata.warehouse.control import FixedClock
+from strata.warehouse.export import dashboard_tables, export_tables
 from strata.warehouse.loads import load_bronze, load_gold, load_silver, load_table_from_feeds, run_pipeline
 from strata.warehouse.reports import layer_log_rows, loads_frame
 
@@ -32,6 +35,19 @@ def snapshot_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return wh
 
 
+def export_dashboard_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per table after the star schema and the views are written out as text files."""
+    folder = scratch_location(spark, "dashboard-files")
+    rows = export_tables(spark, dashboard_tables(snapshot_warehouse(spark, data_dir)), folder)
+    return spark.createDataFrame(list(rows.items()), "table_name string, rows bigint")
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by month, state and category with all subtotals, over a freshly loaded star schema."""
+    wh = snapshot_warehouse(spark, data_dir)
+    return cube.sales_cube(*[wh.table(GOLD_TABLES[t]) for t in ("fact_sales", "fact_orders", "dim_products", "dim_customers")])
+
+
 def seeded_warehouse(spark: SparkSession, data_dir: str, label: str) -> Warehouse:
     """A new warehouse whose control tables start as the folder's snapshots."""
     wh = Warehouse.fresh(spark, label)
@@ -203,3 +219,15 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         for s in specs
     ]
     return reduce(DataFrame.unionByName, frames)
+
+SALES_CUBE_DUCKDB_SQL = with_clean("customers_clean", "orders_clean", "order_items_clean", "products_clean", extra="""sold AS (
+  SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS order_month, customer_state, product_category_name,
+         order_id, customer_id, price + freight_value AS total_amount
+  FROM order_items_clean JOIN (SELECT DISTINCT product_id, product_category_name FROM products_clean) USING (product_id)
+  JOIN orders_clean USING (order_id) JOIN customers_clean USING (customer_id))""") + """
+SELECT GROUPING(order_month) = 0 AS by_month, GROUPING(customer_state) = 0 AS by_state,
+       GROUPING(product_category_name) = 0 AS by_category, order_month, customer_state, product_category_name,
+       COUNT(*) AS lines, COUNT(DISTINCT order_id) AS orders, COUNT(DISTINCT customer_id) AS customers,
+       CAST(SUM(total_amount) AS DECIMAL(38,2)) AS revenue
+FROM sold GROUP BY CUBE (order_month, customer_state, product_category_name)
+"""

@@ -15,7 +15,7 @@ ORDER_KEYS = {
 # Queries that load silver tables cannot run where the feeds break a primary key.
 NEEDS_VALID_KEYS = {
     "silver_customers", "silver_orders", "silver_products",
-    "dim_customers", "dim_products", "load_silver_snapshot",
+    "dim_customers", "dim_products", "load_silver_snapshot", "sales_cube",
 }
 
 
