@@ -38,6 +38,7 @@ QUERIES = {
     "payment_split_orders": reports.payment_split_orders,
     "products_bought_together": shoppers.products_bought_together,
     "customer_value_segments": shoppers.customer_value_segments,
+    "revenue_forecast": shoppers.revenue_forecast,
     "late_rows_by_load": shoppers.late_rows_by_load,
     # data quality
     "feed_profile": quality.feed_profile,

@@ -1,10 +1,10 @@
-"""Buying behaviour and late deliveries straight from a data folder."""
+"""Buying behaviour, expected sales and late deliveries straight from a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import late_rows, shoppers
+from strata.plans import forecast, late_rows, shoppers
 from strata.queries.common import clean_tables
 from strata.queries.duckdb_sql import with_clean
 from strata.sources.feeds import read_feeds, read_later_feeds
@@ -21,6 +21,12 @@ def customer_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return shoppers.customer_value_segments(t.customers, t.orders, t.payments)
 
 
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected line revenue per category for each of the next 28 days, for stock planning."""
+    t = clean_tables(spark, data_dir)
+    return forecast.revenue_forecast(forecast.daily_category_revenue(t.orders, t.order_items, t.products))
+
+
 def late_rows_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery: rows that came after the orders needing them, and the orders they complete."""
     return late_rows.late_rows_by_load(read_feeds(spark, data_dir), read_later_feeds(spark, data_dir))
