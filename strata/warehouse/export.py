@@ -1,9 +1,10 @@
 """Text files of the star schema and the three views, for dashboard tools that read files.
 
-An export is written aside, whole, and then takes the place of the one before
-by a rename, so a reader of ``<folder>/current`` never meets tables of two
-loads or half a file.  The export before stays under ``<folder>/earlier`` until
-someone removes it.
+An export is written aside, whole.  Then the one before is moved away and the
+new one takes its place, so a reader of ``<folder>/current`` never meets tables
+of two loads or half a file; between the two renames it finds no folder for a
+moment.  The export before stays under ``<folder>/earlier`` until someone
+removes it.
 
 Files are comma-separated with a header each.  Fields are quoted where needed,
 NULL is an empty field and empty text a quoted empty one.  Decimals carry all
