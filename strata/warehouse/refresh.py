@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.keys import rows_with_unseen_keys
+from strata.operators.keys import broadcast_if_few, delivered_rows_with_unseen_keys
 from strata.operators.lineage import stamp_lineage
 from strata.plans.silver import CLEANERS
 from strata.schemas import BRONZE_TABLES, FEED_ORDER, GOLD_TABLES, SILVER_TABLES
@@ -34,49 +34,53 @@ from strata.warehouse.loads import (
     log_layer,
     write_numbered,
 )
+from strata.warehouse.parallel import for_each
 
 # For each dimension its key, and the fact that looks members up by it.
 FACT_OF = {"dim_customers": ("customer_id", "fact_orders"), "dim_products": ("product_id", "fact_sales")}
 
 
 def _refresh_bronze(wh: Warehouse, changes: Changes, feeds: dict[str, DataFrame], clock: Clock, source_system: str) -> list[TableLoad]:
-    specs, loads = [BRONZE_TABLES[n] for n in FEED_ORDER], []
-    for name, spec in zip(FEED_ORDER, specs):
-        rows = changes.write(spec, stamp_lineage(feeds[name], clock.now(), source_system), overwrite=False)
-        loads.append(TableLoad(spec.qualified, rows))
-    check_widths(changes, specs)
-    for name, spec in zip(FEED_ORDER, specs):
-        changes.remove_keys(spec, feeds[name], spec.load_key)
+
+    def write(name: str) -> TableLoad:
+        spec = BRONZE_TABLES[name]
+        return TableLoad(spec.qualified, changes.write(spec, stamp_lineage(feeds[name], clock.now(), source_system), overwrite=False))
+
+    loads = for_each(write, FEED_ORDER)
+    check_widths(changes, [BRONZE_TABLES[n] for n in FEED_ORDER])
+    for_each(lambda name: changes.remove_keys(BRONZE_TABLES[name], feeds[name], BRONZE_TABLES[name].load_key), FEED_ORDER)
     watermark_update(wh, "bronze", clock.now(), "incremental", changes)
     return loads
 
 
 def _refresh_silver(changes: Changes, feeds: dict[str, DataFrame], clock: Clock) -> tuple[list[TableLoad], dict[str, DataFrame]]:
     """Replace the clean rows of delivered keys; also returns the new rows per feed."""
-    loads, new = [], {}
-    for name in FEED_ORDER:
+
+    def write(name: str) -> TableLoad:
         spec = SILVER_TABLES[name]
-        loads.append(TableLoad(spec.qualified, changes.write(spec, CLEANERS[name](feeds[name], clock.now()), overwrite=False)))
-        new[name] = changes.written(spec)
+        load = TableLoad(spec.qualified, changes.write(spec, CLEANERS[name](feeds[name], clock.now()), overwrite=False))
         check_primary_key(changes, spec)
+        return load
+
+    loads = for_each(write, FEED_ORDER)
+    new = {name: changes.written(SILVER_TABLES[name]) for name in FEED_ORDER}
     check_widths(changes, [SILVER_TABLES[n] for n in FEED_ORDER])
-    for name in FEED_ORDER:
-        changes.remove_keys(SILVER_TABLES[name], new[name], SILVER_TABLES[name].load_key)
+    for_each(lambda name: changes.remove_keys(SILVER_TABLES[name], new[name], SILVER_TABLES[name].load_key), FEED_ORDER)
     return loads, new
 
 
 def _refresh_gold(wh: Warehouse, changes: Changes, new: dict[str, DataFrame]) -> list[TableLoad]:
-    loads = []
-    for dimension, (key, fact) in FACT_OF.items():
+    def refresh(dimension: str) -> list[TableLoad]:
+        key, fact = FACT_OF[dimension]
         dim, facts, surrogate = GOLD_TABLES[dimension], GOLD_TABLES[fact], GOLD_TABLES[dimension].surrogate_key
         members = GOLD_ROWS[dimension](new[GOLD_INPUTS[dimension][0]])
         held = wh.table(dim)
-        unknown = rows_with_unseen_keys(members, held, [key], may_be_null=False)
+        unknown = delivered_rows_with_unseen_keys(members, held, [key], may_be_null=False)
         added = write_numbered(wh, changes, dimension, unknown, largest_key(wh, dim), overwrite=False)
         # Only new members were written so far.
-        first_seen = changes.written(dim).select(key)
-        changed = changes.write(dim, members.join(held.select(key, surrogate), key), overwrite=False)
-        loads.append(TableLoad(dim.qualified, added.rows_inserted + changed, added.min_new_key, added.max_new_key))
+        first_seen = broadcast_if_few(changes.written(dim).select(key))
+        changed = changes.write(dim, broadcast_if_few(members).join(held.select(key, surrogate), key), overwrite=False)
+        loads = [TableLoad(dim.qualified, added.rows_inserted + changed, added.min_new_key, added.max_new_key)]
         changes.remove_keys(dim, members, [key])
 
         # Facts change with their own rows, and where their member was missing until now.
@@ -84,10 +88,13 @@ def _refresh_gold(wh: Warehouse, changes: Changes, new: dict[str, DataFrame]) ->
         clean = changes.table(SILVER_TABLES[lines])
         waiting = clean.join(first_seen, key, "left_semi").select("order_id")
         with wh.staged(new[lines].select("order_id").unionByName(waiting).distinct()) as touched:
-            rows = GOLD_ROWS[fact](clean.join(touched, "order_id", "left_semi"), changes.table(dim))
-            loads.append(write_numbered(wh, changes, fact, rows, largest_key(wh, facts), overwrite=False))
+            with wh.staged(clean.join(broadcast_if_few(touched), "order_id", "left_semi")) as their_lines:
+                rows = GOLD_ROWS[fact](broadcast_if_few(their_lines), changes.table(dim))
+                loads.append(write_numbered(wh, changes, fact, rows, largest_key(wh, facts), overwrite=False))
             changes.remove_keys(facts, touched, ["order_id"])
-    return loads
+        return loads
+
+    return [load for loads in for_each(refresh, FACT_OF) for load in loads]
 
 
 def refresh_changed_rows(wh: Warehouse, feeds: dict[str, DataFrame], clock: Clock, source_system: str) -> RunResult:
