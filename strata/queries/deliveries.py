@@ -19,6 +19,7 @@ from strata.warehouse.compaction import compact_tables as merge_small_files
 from strata.warehouse.control import FixedClock
 from strata.warehouse.drift import outdated_rows
 from strata.warehouse.loads import run_pipeline
+from strata.warehouse.parallel import for_each
 from strata.warehouse.refresh import refresh_changed_rows as refresh
 
 FIRST_DELIVERY = dt.date(2024, 1, 1)
@@ -100,5 +101,5 @@ def undo_last_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows that incremental loads left out of date, per table, to decide when a refresh is due."""
-    held, due = extended_warehouse(spark, data_dir), refreshed_warehouse(spark, data_dir)
+    held, due = for_each(lambda load: load(spark, data_dir), (extended_warehouse, refreshed_warehouse))
     return outdated_rows(held, due, [SILVER_TABLES[f] for f in FEED_ORDER])
