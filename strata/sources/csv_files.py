@@ -10,13 +10,12 @@ a malformed field fails the ingest with the file's name.
 
 from __future__ import annotations
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.validation import LoadRejected
 from strata.schemas import FEEDS, SOURCE_TABLES
 from strata.warehouse.catalog import Warehouse
+from strata.warehouse.parallel import for_each
 
 # Reader options.  Spark maps a field equal to ``nullValue`` to NULL; an
 # unquoted empty field reads as that marker, a quoted empty field as "".  The
@@ -45,18 +44,18 @@ def read_feed_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
 def ingest_feed_files(wh: Warehouse, paths: dict[str, str]) -> dict[str, int]:
     """Replace the source tables of the given feeds from their files; returns rows per feed.
 
-    Each file is parsed once, into a staged copy.  Only when all of them are
-    sound are the source tables replaced, together.
+    Each file is parsed once.  Only when all of them are sound are the source
+    tables replaced, together.
     """
-    with ExitStack() as staged:
-        parsed = {}
-        for feed, path in paths.items():
+    with wh.changes() as changes:
+
+        def parse(feed: str) -> int:
             try:
-                parsed[feed] = staged.enter_context(wh.staged(read_feed_csv(wh.spark, path, feed)))
+                return changes.write(SOURCE_TABLES[feed], read_feed_csv(wh.spark, paths[feed], feed), overwrite=True)
             except Exception as exc:
-                raise LoadRejected(f"malformed feed file {path}: {str(exc).splitlines()[0]}") from exc
-        with wh.changes() as changes:
-            return {feed: changes.write(SOURCE_TABLES[feed], rows, overwrite=True) for feed, rows in parsed.items()}
+                raise LoadRejected(f"malformed feed file {paths[feed]}: {str(exc).splitlines()[0]}") from exc
+
+        return dict(zip(paths, for_each(parse, paths)))
 
 
 def ingest_feed_csv(wh: Warehouse, path: str, feed: str) -> int:

@@ -6,11 +6,12 @@ from threading import Barrier
 from strata.operators.keys import delivered_rows_with_unseen_keys
 from strata.operators.validation import bag_digest, first_duplicate_key
 from strata.plans.silver import CLEANERS
-from strata.schemas import GOLD_TABLES, SILVER_TABLES
+from strata.schemas import FEEDS, GOLD_TABLES, SILVER_TABLES
 from strata.warehouse.catalog import Warehouse
 from strata.warehouse.control import FixedClock
 from strata.warehouse.loads import run_pipeline
 from strata.warehouse.parallel import for_each
+from strata.sources.csv_files import ingest_feed_csv
 from tests import scenario
 
 T1, T2, T3 = (FixedClock(dt.datetime(2024, 1, day)) for day in (1, 2, 3))
@@ -77,6 +78,14 @@ def test_digest_tells_which_column_is_null(spark):
     assert bag_digest(one.union(other)) == bag_digest(other.union(one)) != bag_digest(one.union(one))
 
 
+def test_feed_files_are_stored_once(spark, tmp_path, monkeypatch):
+    feed = spark.createDataFrame(scenario.PAYMENTS_1, FEEDS["payments"].schema)
+    feed.write.csv(f"{tmp_path}/payments", header=True)
+    wh = Warehouse.fresh(spark, "once")
+    monkeypatch.setattr(wh, "staged", None)
+    assert ingest_feed_csv(wh, f"{tmp_path}/payments", "payments") == len(scenario.PAYMENTS_1)
+
+
 def test_independent_tables_load_at_the_same_time():
     both = Barrier(2, timeout=20)
     assert sorted(for_each(lambda _: both.wait(), "ab")) == [0, 1]
