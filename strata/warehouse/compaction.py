@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.validation import bag_digest
 from strata.schemas import TableSpec
 from strata.warehouse.catalog import LOAD, Warehouse
+from strata.warehouse.parallel import for_each
 
 FILE_BYTES = 256 << 20
 
@@ -21,12 +22,6 @@ class Compacted:
     files_after: int
 
 
-def _fingerprint(rows: DataFrame) -> tuple:
-    """Row count and an order-free sum over all rows' hashes."""
-    whole = F.xxhash64(*rows.columns).cast("decimal(20)")
-    return tuple(rows.agg(F.count(F.lit(1)), F.sum(whole)).first())
-
-
 def compact_tables(wh: Warehouse, specs: list[TableSpec], file_bytes: int = FILE_BYTES) -> list[Compacted]:
     """Rewrite each table's loads of small files as one load of larger files.
 
@@ -35,9 +30,9 @@ def compact_tables(wh: Warehouse, specs: list[TableSpec], file_bytes: int = FILE
     them at once; a stop before that changes nothing.  A compaction counts as part
     of the run before it, so taking that run back still works.
     """
-    counted = []
     with wh.changes(wh.versions.latest().run) as changes:
-        for spec in specs:
+
+        def merge(spec: TableSpec) -> int:
             stored = wh.stored(spec)
             before = len(stored.inputFiles())
             small, size, files = set(), 0, 0
@@ -49,8 +44,10 @@ def compact_tables(wh: Warehouse, specs: list[TableSpec], file_bytes: int = FILE
             if files > wanted:
                 old = stored.filter(F.col(LOAD).isin(sorted(small))).select(*spec.columns)
                 changes.write(spec, old.coalesce(int(wanted)), overwrite=False)
-                if _fingerprint(changes.written(spec)) != _fingerprint(old):
+                if bag_digest(changes.written(spec)) != bag_digest(old):
                     raise RuntimeError(f"{spec.qualified}: the merged files differ from the old ones")
                 changes.drop_loads(spec, small)
-            counted.append((spec, before))
-    return [Compacted(s.qualified, wh.row_count(s), before, len(wh.table(s).inputFiles())) for s, before in counted]
+            return before
+
+        counted = for_each(merge, specs)
+    return [Compacted(s.qualified, wh.row_count(s), before, len(wh.table(s).inputFiles())) for s, before in zip(specs, counted)]
