@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.keys import rows_with_unseen_keys
+from strata.operators.validation import bag_digest
 from strata.schemas import BRONZE_TABLES, FEED_ORDER, RUN_LOG, TableSpec
 from strata.warehouse.catalog import Warehouse
 from strata.warehouse.loads import LayerResult, RunResult, TableLoad
@@ -70,4 +71,4 @@ def incremental_preview(wh: Warehouse, feeds: dict[str, DataFrame]) -> DataFrame
 
 def same_bag(a: DataFrame, b: DataFrame) -> bool:
     """Whether two frames hold the same rows with the same multiplicities."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    return bag_digest(a) == bag_digest(b)
