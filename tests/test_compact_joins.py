@@ -4,7 +4,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from strata.operators.compact import compact_join, pack, unpack
+from strata.operators.compact import compact_join, distinct_rows, pack, unpack
+from strata.operators.keys import assign_surrogate_keys
+from strata.plans.silver import clean_customers
+from strata.schemas import FEEDS
 from strata.warehouse.catalog import Changes, Warehouse
 from strata.warehouse.control import FixedClock
 from strata.warehouse.loads import load_bronze
@@ -26,7 +29,7 @@ def test_packed_ids_are_the_same_texts_again(spark):
     assert small.filter(F.length("a_id") == 17).count() == 1
 
 
-def test_compact_join_finds_what_a_plain_one_finds(spark):
+def test_compact_join_and_distinct_find_what_plain_ones_find(spark):
     left = spark.createDataFrame([(t, i) for i, t in enumerate(TEXTS)], "a_id string, n int")
     right = spark.createDataFrame([(t, f"m{t}") for t in TEXTS[::2]], "a_id string, b_id string")
     for how in ("inner", "left_anti", "left_semi"):
@@ -37,6 +40,7 @@ def test_compact_join_finds_what_a_plain_one_finds(spark):
     numbers = spark.createDataFrame([(0,)], "a_id int")
     some = left.filter("n IN (2, 3)")
     assert sorted(r.n for r in compact_join(some, numbers, "a_id", "left_semi").collect()) == [2, 3]
+    assert sorted(map(str, distinct_rows(left.union(left)).collect())) == sorted(map(str, left.collect()))
 
 
 def test_known_rows_of_a_whole_feed_are_not_shuffled(spark, monkeypatch):
@@ -51,3 +55,10 @@ def test_known_rows_of_a_whole_feed_are_not_shuffled(spark, monkeypatch):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert all("Exchange hashpartitioning" not in plans[f"bronze_{name}"] for name in feeds)
+
+
+def test_ids_are_packed_before_they_are_shuffled(spark):
+    customers = spark.createDataFrame([], FEEDS["customers"].schema)
+    for df in (clean_customers(customers), assign_surrogate_keys(customers, "k", ["customer_id"])):
+        _, below = plan(df).split("Exchange hashpartitioning", 1)
+        assert "unhex(customer_id" in below
