@@ -3,7 +3,8 @@
 import datetime as dt
 from threading import Barrier
 
-from strata.operators.keys import delivered_rows_with_unseen_keys
+from strata.operators import keys as key_operators
+from strata.operators.keys import delivered_rows_with_unseen_keys, possible_partners, rows_with_keys
 from strata.operators.validation import bag_digest, first_duplicate_key
 from strata.plans.silver import CLEANERS
 from strata.schemas import FEEDS, GOLD_TABLES, SILVER_TABLES
@@ -64,6 +65,30 @@ def test_large_target_is_not_shuffled_for_a_small_batch(spark):
     assert "BroadcastHashJoin" in unseen._jdf.queryExecution().executedPlan().toString()
 
 
+def test_most_of_a_large_side_is_not_shuffled_for_a_batch_too_large_to_broadcast(spark, monkeypatch):
+    keys = ["a_id", "n"]
+    many = spark.range(20000).selectExpr("md5(string(id)) AS a_id", "int(id % 7) AS n", "id")
+    some = many.filter("id % 10 = 3").select(*keys)
+    near = possible_partners(many, some, keys)
+    assert near.filter("id % 10 = 3").count() == 2000 and near.count() < 2100
+    # A number of another type is hashed otherwise, so nothing may be left out.
+    assert possible_partners(many, some.withColumn("n", some.n.cast("long")), keys).count() == 20000
+
+    monkeypatch.setattr(key_operators, "FEW_ROWS", 100)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        batch = some.unionByName(spark.createDataFrame([("new", 1), ("new", None)], "a_id string, n int"))
+        picked = rows_with_keys(many, some, keys)
+        unseen = delivered_rows_with_unseen_keys(batch, many, keys, compact=True)
+        for df in (picked, unseen):
+            assert "BroadcastHashJoin" in df._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.id for r in picked.collect()) == list(range(3, 20000, 10))
+        assert sorted((r.a_id, r.n or 0) for r in unseen.collect()) == [("new", 0), ("new", 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_duplicate_keys_are_found_by_hash_and_by_value(spark):
     keys = ["a", "b"]
     assert first_duplicate_key(spark.createDataFrame([(1, 2), (2, 1)], "a int, b int"), keys) is None
