@@ -3,6 +3,8 @@
 import datetime as dt
 from threading import Barrier
 
+from pyspark.sql import functions as F
+
 from strata.operators import keys as key_operators
 from strata.operators.keys import delivered_rows_with_unseen_keys, possible_partners, rows_with_keys
 from strata.operators.validation import bag_digest, first_duplicate_key
@@ -10,9 +12,10 @@ from strata.plans.silver import CLEANERS
 from strata.schemas import FEEDS, GOLD_TABLES, SILVER_TABLES
 from strata.warehouse.catalog import Warehouse
 from strata.warehouse.control import FixedClock
-from strata.warehouse.loads import run_pipeline
+from strata.warehouse.loads import GOLD_ROWS, run_pipeline
 from strata.warehouse.parallel import for_each
 from strata.sources.csv_files import ingest_feed_csv
+from strata.sources.feeds import read_feeds
 from tests import scenario
 
 T1, T2, T3 = (FixedClock(dt.datetime(2024, 1, day)) for day in (1, 2, 3))
@@ -89,6 +92,20 @@ def test_most_of_a_large_side_is_not_shuffled_for_a_batch_too_large_to_broadcast
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_new_facts_meet_few_members_that_are_not_theirs(spark, tiny, monkeypatch):
+    feeds, wh = read_feeds(spark, tiny), Warehouse.fresh(spark, "members")
+    first = {n: f.filter(~F.coalesce(F.col(f.columns[0]).startswith("f"), F.lit(False))) for n, f in feeds.items()}
+    run_pipeline(wh, first, "snapshot", T1, "csv_feed")
+    sizes, join = [], GOLD_ROWS["fact_orders"]
+    monkeypatch.setitem(GOLD_ROWS, "fact_orders", lambda orders, members: sizes.append((orders.count(), members.count())) or join(orders, members))
+    monkeypatch.setattr(key_operators, "FEW_ROWS", 0)
+    run_pipeline(wh, feeds, "incremental", T2, "csv_feed")
+    orders, members = wh.table(SILVER_TABLES["orders"]), wh.table(GOLD_TABLES["dim_customers"])
+    (_, theirs), (known, _) = sizes
+    assert 4 * theirs < members.count() and 4 * known < orders.count()
+    assert wh.row_count(GOLD_TABLES["fact_orders"]) == orders.join(members, "customer_id").count()
+
+
 def test_duplicate_keys_are_found_by_hash_and_by_value(spark):
     keys = ["a", "b"]
     assert first_duplicate_key(spark.createDataFrame([(1, 2), (2, 1)], "a int, b int"), keys) is None
